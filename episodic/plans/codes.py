@@ -64,6 +64,21 @@ def admission_intervals(cohort: DataFrame) -> DataFrame:
     return cohort.select("subject_id", "hadm_id", "admittime", "dischtime").distinct()
 
 
+def cohort_intervals(tables: Tables) -> DataFrame:
+    """Cohort admission intervals straight from diagnoses, rules and admissions.
+
+    Matching events needs only which admissions are in the cohort and their
+    bounds, so the labels (and their windows) are not computed here.
+    Diagnoses whose admission is unknown give an interval with null bounds.
+    """
+    cats = code_category_table(tables.diagnoses, tables.category_rules)
+    keys = (tables.diagnoses.join(cohort_codes(cats), ["icd_code", "icd_version"], "inner")
+            .select("subject_id", "hadm_id").distinct())
+    adm = tables.admissions.select("subject_id", "hadm_id", "admittime", "dischtime")
+    return keys.join(adm, ["subject_id", "hadm_id"], "left").select(
+        "subject_id", "hadm_id", "admittime", "dischtime")
+
+
 def build_cohort(tables: Tables) -> DataFrame:
     """The cohort straight from the raw tables."""
     labels = admission_labels(tables.admissions, tables.patients, tables.icustays)
@@ -106,7 +121,7 @@ def cardiovascular_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_admission_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct admission intervals of the cohort: the windows events are matched to."""
-    return admission_intervals(build_cohort(Tables(spark, data_dir)))
+    return cohort_intervals(Tables(spark, data_dir))
 
 
 def fine_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
