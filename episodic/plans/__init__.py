@@ -10,10 +10,20 @@ the two.
 
 from importlib import resources
 
+# Queries whose result must equal that of another query, by design: the stream
+# and merge forms of a batch job, and a round trip through exported files.
+SAME_RESULT_AS = {
+    "note_stream_assignment": "matched_note_content",
+    "note_rollup_stream": "note_rollup",
+    "admission_labels_upsert": "admission_outcome_labels",
+    "training_labels_csv_export": "multimodal_training_labels",
+}
+
 
 def reference_sql(query: str) -> str | None:
     """The DuckDB reference SQL of a query, or None when it has none."""
-    f = resources.files(__name__).joinpath(f"{query}.sql")
+    name = SAME_RESULT_AS.get(query, query)
+    f = resources.files(__name__).joinpath(f"{name}.sql")
     return f.read_text(encoding="utf-8") if f.is_file() else None
 
 
@@ -23,4 +33,7 @@ def reference_sql_all() -> dict[str, str]:
     for f in resources.files(__name__).iterdir():
         if f.name.endswith(".sql"):
             out[f.name[:-4]] = f.read_text(encoding="utf-8")
+    for query, same in SAME_RESULT_AS.items():
+        if same in out:
+            out[query] = out[same]
     return dict(sorted(out.items()))

@@ -1,0 +1,71 @@
+"""A Parquet table holding one row per key, merged batch by batch.
+
+Rows are spread over hash buckets (a partition column), and a merge rewrites
+only the buckets its batch touches, with dynamic partition overwrite.  The
+merged content is checkpointed before it is written, so the write never reads
+the files it replaces.
+
+Merging is idempotent and order-free when a ``prefer`` order is given: for
+each key the row that sorts first among the stored row and the batch rows
+wins, so replaying a batch or merging batches in another order ends with the
+same table.  Without ``prefer``, batch rows replace stored rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "_bucket"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 16):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    def _stored(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return None
+            raise
+
+    def read(self) -> DataFrame | None:
+        """The current rows without the bucket column, or None before the first merge."""
+        stored = self._stored()
+        return None if stored is None else stored.drop(BUCKET)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def merge(self, batch: DataFrame, prefer: Sequence[Column] | None = None) -> None:
+        """Merge ``batch`` into the table (see the module notes for the rule)."""
+        from episodic.operators.joins import materialize
+
+        cols = batch.columns
+        incoming = batch.where(F.col(self.key).isNotNull()).withColumn(BUCKET, self._bucket())
+        stored = self._stored()
+        if stored is not None:
+            touched = incoming.select(BUCKET).distinct()
+            current = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*cols, BUCKET)
+            if prefer is None:
+                kept = current.join(incoming.select(self.key).distinct(), self.key, "left_anti")
+                incoming = kept.unionByName(incoming)
+            else:
+                incoming = current.unionByName(incoming)
+        order = list(prefer) if prefer is not None else []
+        rank = F.struct(*[o.alias(f"_p{i}") for i, o in enumerate(order)],
+                        *[F.col(c).alias(c) for c in cols if c != self.key], F.col(BUCKET))
+        best = incoming.groupBy(self.key).agg(F.min(rank).alias("_r"))
+        merged = best.select(self.key, *[F.col("_r")[c].alias(c)
+                                         for c in (*cols, BUCKET) if c != self.key])
+        merged = materialize(merged.select(*cols, BUCKET))
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(self.path))

@@ -142,7 +142,7 @@ def ddl(name: str) -> str:
     return ", ".join(f"`{c}` {t}" for c, t, _ in SCHEMAS[name])
 
 
-def _conform(df: DataFrame, name: str, lenient: bool) -> DataFrame:
+def conform(df: DataFrame, name: str, lenient: bool = False) -> DataFrame:
     """Select the declared columns of ``name`` by name with declared types."""
     present = {c.lower(): c for c in df.columns}
     cols: list[Column] = []
@@ -170,11 +170,11 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
     line and may hold quoted multi-line text.
     """
     if fmt == "parquet":
-        return _conform(spark.read.parquet(path), name, lenient=False)
+        return conform(spark.read.parquet(path), name, lenient=False)
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("inferSchema", False).csv(path))
-        return _conform(raw, name, lenient=True)
+        return conform(raw, name, lenient=True)
     raise ValueError(f"unsupported format {fmt}")
 
 
