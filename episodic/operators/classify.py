@@ -6,8 +6,9 @@ code.  ``expand_range_rules`` turns that text into one row per range;
 ``classify_codes`` gives each code the category of its first matching rule.
 
 Classification runs on distinct codes only and joins them to the rules on the
-code version with the range test as a residual condition; the rule side is
-broadcast after a size check.  Callers join the (small) result back to their
+code version with the range test as a residual condition; the rule table is
+a small file-backed dimension, which the planner broadcasts by its size
+statistics.  Callers join the (small) result back to their
 fact rows.
 """
 
@@ -17,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from episodic.functions.codes import MIN_CODE_LENGTH, clean_code, strip_blanks
-from episodic.operators.joins import bounded_broadcast
 
 EN_DASH = "–"
 
@@ -65,7 +65,6 @@ def classify_codes(codes: DataFrame, ranges: DataFrame, levels: dict[str, str],
     r = ranges.where(F.col("level").isin(list(levels)) & (F.col("range_min") != "")).select(
         "level", "priority", "internal_code", F.col("icd_version").alias("_rule_version"),
         "range_min", "range_max")
-    r = bounded_broadcast(r)
     head = F.substring(F.col("_clean"), F.lit(1), F.length("range_min"))
     cond = ((F.col(version) == F.col("_rule_version"))
             & (F.length("_clean") >= MIN_CODE_LENGTH)

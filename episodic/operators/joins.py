@@ -1,4 +1,12 @@
-"""Join helpers: broadcast only behind a size check."""
+"""Join helpers: broadcast only behind a size check.
+
+Two kinds of check are used.  File-backed dimension tables (code titles,
+category rules) are left to the planner: it broadcasts a side only when its
+size statistics are under ``spark.sql.autoBroadcastJoinThreshold`` and plans a
+sort-merge join otherwise, and adaptive execution re-checks sizes at run
+time.  Derived sets without reliable statistics are materialised and counted
+with :func:`bounded_broadcast` before they are marked for broadcast.
+"""
 
 from __future__ import annotations
 

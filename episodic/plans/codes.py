@@ -166,7 +166,7 @@ def dictionary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     keys = (t.icd_titles.select("icd_code", "icd_version").distinct()
             .withColumn("_titled", F.lit(True)))
-    d = t.diagnoses.join(bounded_broadcast(keys), ["icd_code", "icd_version"], "left")
+    d = t.diagnoses.join(keys, ["icd_code", "icd_version"], "left")
     untitled = F.col("_titled").isNull()
     return d.groupBy("icd_version").agg(
         F.count(F.lit(1)).alias("diagnosis_rows"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from episodic.functions.gaps import whole_days, within_horizon
 from episodic.functions.timeparse import date_to_midnight
-from episodic.operators.joins import bounded_broadcast
 from episodic.operators.sequence import first_per_group, next_in_sequence
 from episodic.sources.tables import Tables
 
@@ -110,13 +109,14 @@ def admission_labels(admissions: DataFrame, patients: DataFrame, icustays: DataF
 def titled_diagnoses(diagnoses: DataFrame, titles: DataFrame) -> DataFrame:
     """Diagnoses with the dictionary title of exactly their (code, version).
 
-    No cleaning is applied to the codes; the dictionary is broadcast after a
-    size check.
+    No cleaning is applied to the codes.  The dictionary is a file-backed
+    dimension: the planner broadcasts it while its size statistics stay under
+    the broadcast threshold and plans a sort-merge join beyond it.
     """
     t = titles.select("icd_code", "icd_version", "long_title").dropDuplicates(
         ["icd_code", "icd_version"])
     return (diagnoses.select("subject_id", "hadm_id", "seq_num", "icd_code", "icd_version")
-            .join(bounded_broadcast(t), ["icd_code", "icd_version"], "left")
+            .join(t, ["icd_code", "icd_version"], "left")
             .select(*DIAGNOSIS_COLUMNS))
 
 

@@ -163,14 +163,21 @@ def conform(df: DataFrame, name: str, lenient: bool = False) -> DataFrame:
     return df.select(cols)
 
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+               validate: bool = False) -> DataFrame:
     """Read one raw table and conform it to its declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``; CSV files (plain or gzip) need a header
-    line and may hold quoted multi-line text.
+    line and may hold quoted multi-line text.  Parquet is read with the
+    declared schema, which binds columns by name and skips the schema
+    inference job; a column absent from the files reads as null.  With
+    ``validate`` the stored schema is inferred first and missing required
+    columns raise.
     """
     if fmt == "parquet":
-        return conform(spark.read.parquet(path), name, lenient=False)
+        if validate:
+            return conform(spark.read.parquet(path), name, lenient=False)
+        return spark.read.schema(ddl(name)).parquet(path)
     if fmt == "csv":
         raw = (spark.read.option("header", True).option("multiLine", True)
                .option("escape", '"').option("inferSchema", False).csv(path))
@@ -210,10 +217,11 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, root: str | None, fmt: str = "parquet",
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, validate: bool = False):
         self.spark = spark
         self.root = root.rstrip("/") if root else root
         self.fmt = fmt
+        self.validate = validate
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def path(self, name: str) -> str:
@@ -226,7 +234,8 @@ class Tables:
         if name not in self._frames:
             if self.root is None:
                 raise KeyError(f"no frame for table {name}")
-            self._frames[name] = read_table(self.spark, self.path(name), name, self.fmt)
+            self._frames[name] = read_table(self.spark, self.path(name), name, self.fmt,
+                                            self.validate)
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -238,7 +247,7 @@ class Tables:
         """A catalogue with some tables replaced by given DataFrames."""
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.root, self.fmt, merged)
+        return Tables(self.spark, self.root, self.fmt, merged, self.validate)
 
     def restrict_subjects(self, subjects: DataFrame) -> "Tables":
         """Keep only rows of the given ``subject_id`` values in every table that has one."""
