@@ -26,8 +26,12 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
+# Reading: an unquoted empty field is null and a quoted "" is an empty string.
+# The reader turns both into "" unless nullValue differs, so nullValue is a NUL
+# character that text never holds; the CSV parser then reports unquoted empty
+# fields as that value, which reads back as null.
 READ_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "",
+    "header": "true", "quote": '"', "escape": '"', "multiLine": "true", "nullValue": "\u0000",
     "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "mode": "FAILFAST",
 }

@@ -23,7 +23,7 @@ BUCKET = "_bucket"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key

@@ -179,8 +179,12 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
             return conform(spark.read.parquet(path), name, lenient=False)
         return spark.read.schema(ddl(name)).parquet(path)
     if fmt == "csv":
+        # nullValue NUL: unquoted empty fields read as null, quoted "" as ""
         raw = (spark.read.option("header", True).option("multiLine", True)
-               .option("escape", '"').option("inferSchema", False).csv(path))
+               .option("escape", '"').option("inferSchema", False)
+               .option("nullValue", "\u0000").option("emptyValue", "")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
         return conform(raw, name, lenient=True)
     raise ValueError(f"unsupported format {fmt}")
 

@@ -35,7 +35,7 @@ class NoteUpsert:
     """Matched notes, one current row per ``note_id``."""
 
     def __init__(self, spark: SparkSession, path: str, intervals: DataFrame,
-                 buckets: int = 16):
+                 buckets: int = 64):
         self.table = KeyedTable(spark, path, "note_id", buckets)
         self.intervals = intervals
 
@@ -51,7 +51,7 @@ class NoteUpsert:
 class AdmissionLabelUpsert:
     """Per-admission outcome labels kept current as admissions and stays arrive."""
 
-    def __init__(self, spark: SparkSession, root: str, patients: DataFrame, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, patients: DataFrame, buckets: int = 64):
         root = root.rstrip("/")
         self.spark = spark
         self.patients = patients

@@ -42,3 +42,35 @@ def test_missing_optional_columns_become_typed_nulls(spark, odd_dir):
     df = conform(cxr, "cxr_images")
     assert dict(df.dtypes)["edema"] == "double"
     assert df.where(F.col("edema").isNotNull()).count() == 0
+
+
+def test_notes_round_trip_through_gzip_csv(spark, odd_dir):
+    from episodic.plans.export import write_csv
+
+    notes = Tables(spark, odd_dir).notes
+    extra = spark.createDataFrame(
+        # made-up note texts with awkward characters for the test
+        [("x-RR-1", 1, None, "RR", 1, None, None, '  lead, "quoted"\r\nline two\rthree  '),
+         ("x-RR-2", 1, 2, "RR", 2, None, "", ""),
+         ("x-RR-3", 1, 2, "RR", 3, None, "not recorded", "naïve – café\n")],
+        notes.schema)
+    src = notes.unionByName(extra)
+    path = tempfile.mkdtemp(prefix="notes-csv-")
+    write_csv(src, path)
+    back = read_table(spark, path, "notes", fmt="csv")
+    assert normalized(back.collect()) == normalized(src.collect())
+
+
+def test_note_files_union_skips_missing_paths(spark, odd_dir):
+    from episodic.plans.export import write_csv
+    from episodic.sources.tables import read_text_tables
+
+    notes = Tables(spark, odd_dir).notes
+    radiology = tempfile.mkdtemp(prefix="rad-")
+    discharge = tempfile.mkdtemp(prefix="dis-")
+    write_csv(notes.where("note_type = 'RR'"), radiology)
+    write_csv(notes.where("note_type <> 'RR'"), discharge)
+    both = read_text_tables(spark, [radiology, os.path.join(discharge, "absent"), discharge],
+                            "notes")
+    assert both.count() == notes.count()
+    assert read_text_tables(spark, [os.path.join(radiology, "absent")], "notes") is None
