@@ -10,7 +10,7 @@ with :func:`bounded_broadcast` before they are marked for broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest row count a side may have to be broadcast.  Dimension rows here are
@@ -43,3 +43,19 @@ def materialize(df: DataFrame, eager: bool = True) -> DataFrame:
 
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def attach_by_key(big: DataFrame, small: DataFrame, key: str, spread: Column) -> DataFrame:
+    """Left-join a one-row-per-``key`` table onto a large table whose key may be hot.
+
+    A plain shuffled join on ``key`` sends every row of a hot key to one task.
+    Here the large side is split by ``spread`` (for instance a time bucket),
+    the small row of each key is copied to exactly the (key, spread) pairs that
+    occur - a table bounded by the number of such pairs, not by the rows - and
+    the join runs on (key, spread).
+    """
+    s = "_spread"
+    b = big.withColumn(s, spread)
+    pairs = b.select(key, s).distinct()
+    copies = pairs.join(small, key, "inner")
+    return b.join(copies, [key, s], "left").drop(s)

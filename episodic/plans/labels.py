@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from episodic.functions.gaps import whole_days, within_horizon
 from episodic.functions.timeparse import date_to_midnight
-from episodic.operators.sequence import first_per_group, next_in_sequence
+from episodic.operators.joins import attach_by_key
+from episodic.operators.sequence import (NULL_TIME_BUCKET, first_per_group, next_in_sequence,
+                                         time_bucket)
 from episodic.sources.tables import Tables
 
 HORIZON_DAYS = 30
@@ -67,8 +69,14 @@ def patient_death_dates(patients: DataFrame) -> DataFrame:
 
 
 def with_mortality(adm: DataFrame, patients: DataFrame) -> DataFrame:
-    """Add ``dod``, ``final_death_date``, ``days_disch_to_death``, both mortality flags."""
-    d = adm.join(patient_death_dates(patients), "subject_id", "left")
+    """Add ``dod``, ``final_death_date``, ``days_disch_to_death``, both mortality flags.
+
+    The patient's death date is attached per (patient, discharge-time bucket),
+    so a patient with a large share of all admissions is spread over many
+    tasks instead of one.
+    """
+    spread = F.coalesce(time_bucket("dischtime", 30), F.lit(NULL_TIME_BUCKET))
+    d = attach_by_key(adm, patient_death_dates(patients), "subject_id", spread)
     final = F.coalesce(F.col("deathtime"), F.col("dod"))
     return d.withColumns({
         "final_death_date": final,
