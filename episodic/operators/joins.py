@@ -59,3 +59,19 @@ def attach_by_key(big: DataFrame, small: DataFrame, key: str, spread: Column) ->
     pairs = b.select(key, s).distinct()
     copies = pairs.join(small, key, "inner")
     return b.join(copies, [key, s], "left").drop(s)
+
+
+def left_join_known_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` that keeps rows with a null key out of the shuffle.
+
+    A shuffled outer join hashes every null key to the same task, so a column
+    that is often null (a note link an ECG may not have) turns into one hot
+    partition.  Null keys can never match; those rows skip the join and get
+    null right-hand columns.
+    """
+    k = F.col(key)
+    matched = left.where(k.isNotNull()).join(right, key, "left")
+    extra = [f for f in right.schema.fields if f.name != key]
+    unmatched = left.where(k.isNull()).select(
+        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(unmatched)

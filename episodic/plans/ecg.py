@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.functions.timeparse import parse_time_text
+from episodic.operators.joins import left_join_known_keys
 from episodic.operators.intervals import DEFAULT_BUCKET_DAYS, interval_join
 from episodic.operators.rollup import RollupSpec, distinct_sorted, project, sorted_rows
 from episodic.plans.codes import cohort_intervals
@@ -72,7 +73,7 @@ def measurement_table(linked: DataFrame) -> DataFrame:
 def detail_table(linked: DataFrame, note_texts: DataFrame) -> DataFrame:
     """Fanned-out rows with waveform path, link and the linked note's text."""
     texts = note_texts.select("note_id", F.col("text").alias("ecg_note_text"))
-    return (linked.join(texts, "note_id", "left")
+    return (left_join_known_keys(linked, texts, "note_id")
             .withColumnRenamed("path", "ecg_waveform_path")
             .select(*DETAIL_COLUMNS))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.functions.timeparse import parse_time_text
+from episodic.operators.joins import left_join_known_keys
 from episodic.operators.intervals import DEFAULT_BUCKET_DAYS, interval_join
 from episodic.operators.rollup import RollupSpec, distinct_sorted, project, sorted_rows
 from episodic.plans.codes import cohort_intervals
@@ -58,7 +59,7 @@ def match_echo_studies(files: DataFrame, intervals: DataFrame,
 def detail_table(matched: DataFrame, note_texts: DataFrame) -> DataFrame:
     """Matched file rows with the study's note and that note's text."""
     texts = note_texts.select("note_id", F.col("text").alias("echo_note_text"))
-    return (matched.join(texts, "note_id", "left")
+    return (left_join_known_keys(matched, texts, "note_id")
             .withColumnRenamed("dicom_filepath", "echo_dicom_path")
             .select(*DETAIL_COLUMNS))
 
