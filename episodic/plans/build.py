@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.plans import cxr, ecg, echo, notes
-from episodic.plans.codes import (COHORT_COLUMNS, admission_intervals, code_category_table,
-                                  cohort_codes)
+from episodic.plans.codes import admission_intervals, code_category_table, cohort_from_details
 from episodic.plans.labels import (DIAGNOSIS_COLUMNS, LABEL_COLUMNS, admission_labels,
                                    diagnosis_details, titled_diagnoses)
-from episodic.plans.multimodal import (STAGES, cohort_with, stage_stats, training_details,
-                                       training_labels, union_all)
+from episodic.plans.multimodal import (STAGES, cohort_with, stage_from_all, stage_stats,
+                                       training_details, training_labels, union_all)
 from episodic.session import shared_dir
 from episodic.sources.tables import Tables
 
@@ -72,9 +71,7 @@ def build_dataset(tables: Tables, out_dir: str) -> DataFrame:
 
     cats = work.save("code_categories",
                      code_category_table(tables.diagnoses, tables.category_rules))
-    cohort = w.save("cardiovascular_cohort",
-                    details.join(cohort_codes(cats), ["icd_code", "icd_version"], "inner")
-                    .select(*COHORT_COLUMNS))
+    cohort = w.save("cardiovascular_cohort", cohort_from_details(details, cats))
     iv = work.save("cohort_intervals", admission_intervals(cohort))
 
     matched_notes = w.save("matched_note_content",
@@ -98,9 +95,10 @@ def build_dataset(tables: Tables, out_dir: str) -> DataFrame:
         "ecg": work.save("ecg_rollup", ecg.ecg_rollup_frame(ecg_rows)),
         "echo": work.save("echo_rollup", echo.echo_rollup_frame(echo_rows)),
     }
-    for stage in STAGES:
-        w.save(stage, cohort_with(cohort, rollups, stage))
-    everything = w.read("cohort_with_all_modalities")
+    everything = w.save("cohort_with_all_modalities",
+                        cohort_with(cohort, rollups, "cohort_with_all_modalities"))
+    for stage in STAGES[:-1]:
+        w.save(stage, stage_from_all(everything, stage))
     w.save("multimodal_training_labels", training_labels(everything))
     w.save("multimodal_training_details", training_details(everything))
 

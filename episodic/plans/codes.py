@@ -59,6 +59,12 @@ def cohort_rows(titled: DataFrame, labels: DataFrame, categories: DataFrame) ->
     return kept.join(labels, ["subject_id", "hadm_id"], "left").select(*COHORT_COLUMNS)
 
 
+def cohort_from_details(details: DataFrame, categories: DataFrame) -> DataFrame:
+    """The cohort from already labelled diagnosis rows: keep those with a coarse category."""
+    return (details.join(cohort_codes(categories), ["icd_code", "icd_version"], "inner")
+            .select(*COHORT_COLUMNS))
+
+
 def admission_intervals(cohort: DataFrame) -> DataFrame:
     """Distinct (subject_id, hadm_id, admittime, dischtime) of the cohort."""
     return cohort.select("subject_id", "hadm_id", "admittime", "dischtime").distinct()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from episodic.operators.rollup import attach_rollups
 from episodic.plans import cxr, ecg, echo, notes
 from episodic.plans.codes import (CATEGORY_COLUMNS, COHORT_COLUMNS, admission_intervals,
-                                  build_cohort)
+                                  build_cohort, code_category_table, cohort_from_details)
 from episodic.plans.labels import DIAGNOSIS_COLUMNS, LABEL_COLUMNS
 from episodic.sources.tables import Tables
 
@@ -79,6 +79,21 @@ def cohort_with(cohort: DataFrame, rollups: dict[str, DataFrame], stage: str) ->
     return attach_rollups(cohort.select(*COHORT_COLUMNS), [(rollups[m], SPECS[m]) for m in mods])
 
 
+def stage_columns(stage: str) -> list[str]:
+    """Columns of a cohort stage table, in order."""
+    return [*COHORT_COLUMNS, *[c for m in STAGE_MODALITIES[stage] for c in SPECS[m].columns]]
+
+
+def stage_from_all(all_modalities: DataFrame, stage: str) -> DataFrame:
+    """An earlier cohort stage as a projection of the all-modality table.
+
+    Each rollup adds its own columns only, so dropping the later modalities'
+    columns gives exactly the earlier stage; reading it from a written table
+    then touches only those columns.
+    """
+    return all_modalities.select(*stage_columns(stage))
+
+
 def any_modality(df: DataFrame) -> F.Column:
     """True when any modality flag is 1; absent or null flags count as 0."""
     cond = F.lit(False)
@@ -134,12 +149,15 @@ def stage_frames(tables: Tables) -> dict[str, DataFrame]:
 
     labels = admission_labels(tables.admissions, tables.patients, tables.icustays)
     details = diagnosis_details(titled_diagnoses(tables.diagnoses, tables.icd_titles), labels)
-    cohort, mods = multimodal_frames(tables)
+    cats = code_category_table(tables.diagnoses, tables.category_rules)
+    cohort = cohort_from_details(details, cats)
+    mods = match_modalities(tables, admission_intervals(cohort))
+    everything = cohort_with(cohort, mods.rollups, "cohort_with_all_modalities")
     frames = {"admissions": tables.admissions, "diagnosis_label_details": details,
               "cardiovascular_cohort": cohort}
     for s in STAGES:
-        frames[s] = cohort_with(cohort, mods.rollups, s)
-    frames["multimodal_training_labels"] = training_labels(frames["cohort_with_all_modalities"])
+        frames[s] = stage_from_all(everything, s)
+    frames["multimodal_training_labels"] = training_labels(everything)
     return frames
 
 
