@@ -6,10 +6,11 @@ line ends, leading and trailing blanks and non-ASCII characters are quoted or
 kept as they are, nulls are written as empty fields and empty strings as
 ``""``, so ``read_csv`` tells them apart again.
 
-``legacy_text`` renders list columns and nullable ids in the layout of the
-older single-machine tool: lists as ``['a', 'b']`` or ``[1, 2]`` and ids that
-may be null as decimals (``123.0``).  The files are still written as
-partitioned parts; nothing is funnelled through one task.
+``legacy_text`` renders list columns and nullable ids in a legacy text layout
+that spreadsheet-style consumers of earlier exports parse: lists as
+``['a', 'b']`` or ``[1, 2]`` and ids that may be null as decimals
+(``123.0``).  The files are still written as partitioned parts; nothing is
+funnelled through one task.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ READ_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "mode": "FAILFAST",
 }
 
-# Ids that the older tool wrote as decimals because they may be null.
+# Ids that the legacy layout writes as decimals because they may be null.
 NULLABLE_IDS = ("curr_stay_id", "next_hadm_id", "next_stay_id")
 
 
@@ -98,7 +99,7 @@ def training_labels_csv_export(spark: SparkSession, data_dir: str,
 
 
 def legacy_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the final details table in the older tool's CSV layout and return it read back."""
+    """Export the final details table in the legacy CSV text layout and return it read back."""
     details = legacy_text(training_details(_stage(spark, data_dir, "cohort_with_all_modalities")))
     path = out_dir or run_folder(spark, data_dir, "exports") + "/legacy_details_csv"
     write_csv(details, path)
