@@ -17,7 +17,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from episodic.plans import cxr, ecg, echo, notes
 from episodic.plans.codes import admission_intervals, code_category_table, cohort_from_details
@@ -120,10 +119,3 @@ def cohort_build_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out = out_dir or run_folder(spark, data_dir, "cohort_build")
     return build_dataset(Tables(spark, data_dir), out)
 
-
-def stage_sizes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Sizes of the tables of an earlier build, read from its folder."""
-    w = TableWriter(spark, out_dir)
-    return union_all([stage_stats(n, w.read(n)) for n in OUTPUT_TABLES]).withColumnRenamed(
-        "stage", "output_name").select("output_name", "records", "admissions",
-                                       F.col("subjects"))
