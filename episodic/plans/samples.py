@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episodic.plans.build import build_dataset, run_folder
 from episodic.plans.cxr import matched_images, report_table
 from episodic.sources.tables import Tables
 
@@ -49,3 +50,14 @@ def debug_report_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 matched X-ray report rows, for a quick check run."""
     t = Tables(spark, data_dir)
     return first_report_rows(report_table(matched_images(t), t.report_files))
+
+
+def debug_cohort_build_run(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """The full build over the first 100 patients only, for a quick check run.
+
+    Every subject-keyed input is restricted to the sampled patients before any
+    step runs, so each table of the quick run is complete for those patients.
+    """
+    out = out_dir or run_folder(spark, data_dir, "debug_cohort_build")
+    return build_dataset(sample_tables(Tables(spark, data_dir)), out)

@@ -64,3 +64,16 @@ def test_stage_counts_match_build(spark, odd_dir, built):
                  "multimodal_training_labels"):
         assert (stages[name].records, stages[name].admissions) == (
             summary[name].records, summary[name].admissions)
+
+
+def test_quick_build_covers_only_sampled_patients(spark, odd_dir):
+    from episodic.plans import samples
+
+    out = tempfile.mkdtemp(prefix="quick-")
+    summary = {r.output_name: r for r in
+               samples.debug_cohort_build_run(spark, odd_dir, out).collect()}
+    sampled = {r.subject_id for r in samples.debug_subject_sample(spark, odd_dir)
+               .select("subject_id").distinct().collect()}
+    cohort = spark.read.parquet(f"{out}/cardiovascular_cohort")
+    assert {r.subject_id for r in cohort.select("subject_id").distinct().collect()} <= sampled
+    assert summary["cardiovascular_cohort"].records == cohort.count()
