@@ -23,11 +23,15 @@ def sorted_rows(order: Sequence[Column], values: Mapping[str, Column]) -> Column
     return F.array_sort(F.collect_list(elem))
 
 
-def project(rows: Column | str, name: str, drop_nulls: bool = True) -> Column:
-    """One field of a sorted struct list as a list, optionally without nulls."""
-    r = F.col(rows) if isinstance(rows, str) else rows
-    vals = F.transform(r, lambda x: x[name])
-    return F.filter(vals, lambda v: v.isNotNull()) if drop_nulls else vals
+def project(rows: str, name: str, drop_nulls: bool = True) -> Column:
+    """One field of a sorted struct list column as a list, optionally without nulls.
+
+    Written as one SQL expression: a rollup projects dozens of fields, and
+    higher-order functions built from Python lambdas cost many round trips to
+    the JVM each, while the parsed expression gives the same plan.
+    """
+    vals = f"transform(`{rows}`, x -> x.`{name}`)"
+    return F.expr(f"filter({vals}, v -> v IS NOT NULL)" if drop_nulls else vals)
 
 
 def distinct_sorted(c: Column | str) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import ArrayType, NumericType, TimestampNTZType
 
 from episodic.plans.build import run_folder
 from episodic.plans.multimodal import _stage, training_details, training_labels
@@ -51,20 +51,20 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
-def _py_text(c: Column) -> Column:
-    """A string as a single-quoted literal with backslashes and quotes escaped."""
-    esc = F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
-    return F.concat(F.lit("'"), esc, F.lit("'"))
+# SQL text of one Python-style list item ``x`` per element type.  char(39) is
+# the single quote and char(92) the backslash, escaped inside string items.
+_QUOTE = "char(39)"
+_ITEM_SQL = {
+    "string": (f"concat({_QUOTE}, replace(replace(x, char(92), concat(char(92), char(92))), "
+               f"{_QUOTE}, concat(char(92), {_QUOTE})), {_QUOTE})"),
+    "timestamp_ntz": f"concat({_QUOTE}, date_format(x, 'yyyy-MM-dd HH:mm:ss'), {_QUOTE})",
+}
 
 
-def _list_text(c: Column, elem) -> Column:
-    if isinstance(elem, StringType):
-        items = F.transform(c, _py_text)
-    elif isinstance(elem, TimestampNTZType):
-        items = F.transform(c, lambda x: _py_text(F.date_format(x, "yyyy-MM-dd HH:mm:ss")))
-    else:
-        items = F.transform(c, lambda x: x.cast("string"))
-    return F.concat(F.lit("["), F.array_join(items, ", ", "None"), F.lit("]"))
+def _list_text(name: str, elem) -> Column:
+    """A list column as Python-style list text, built as one SQL expression."""
+    item = _ITEM_SQL.get(elem.simpleString(), "cast(x AS string)")
+    return F.expr(f"concat('[', array_join(transform(`{name}`, x -> {item}), ', ', 'None'), ']')")
 
 
 def legacy_text(df: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def legacy_text(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, ArrayType):
-            cols.append(_list_text(c, f.dataType.elementType).alias(f.name))
+            cols.append(_list_text(f.name, f.dataType.elementType).alias(f.name))
         elif f.name in NULLABLE_IDS and isinstance(f.dataType, NumericType):
             cols.append(F.concat(c.cast("string"), F.lit(".0")).alias(f.name))
         elif isinstance(f.dataType, TimestampNTZType):

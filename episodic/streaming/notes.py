@@ -99,11 +99,11 @@ def run_rollup_stream(notes_stream: DataFrame, matcher: NoteMatcher, table: Keye
 
 def rollup_from_state(state: DataFrame) -> DataFrame:
     """The note rollup columns from the stored per-admission state."""
-    rows = F.array_sort(F.col("_rows"))
-    return state.select(
-        "hadm_id", project(rows, "note_id", drop_nulls=False).alias("matched_note_ids"),
+    sorted_state = state.withColumn("_rows", F.array_sort("_rows"))
+    return sorted_state.select(
+        "hadm_id", project("_rows", "note_id", drop_nulls=False).alias("matched_note_ids"),
         F.array_sort("_types").alias("matched_note_types"),
-        project(rows, "charttime", drop_nulls=False).alias("matched_note_times"),
+        project("_rows", "charttime", drop_nulls=False).alias("matched_note_times"),
         "note_count", F.lit(1).alias("has_note"))
 
 
