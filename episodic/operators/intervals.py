@@ -81,8 +81,7 @@ def first_containing(events: DataFrame, candidates: DataFrame, on: Sequence[str]
     """
     ev = events.withColumn(_B, time_bucket(time, bucket_days))
     joined = ev.join(candidates, [*on, _B], "left")
-    t = F.col(time)
-    hits = F.filter("_candidates", lambda c: (c[start] <= t) & (t <= c[end]))
+    hits = F.expr(f"filter(_candidates, c -> c.`{start}` <= `{time}` AND `{time}` <= c.`{end}`)")
     return joined.withColumn(out, F.try_element_at(hits, F.lit(1))).drop(_B, "_candidates")
 
 
