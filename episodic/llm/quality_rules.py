@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.llm.common import GAP, SPACES, let, null_safe, read_table
+from episodic.llm.common import GAP, SPACES, let, null_safe, read_table, stored
 from episodic.operators.joins import materialize
 
 VECTOR = ["x0", "x1", "x2", "x3", "x4"]
@@ -133,42 +133,48 @@ def fit_envelopes(vectors: DataFrame, keep: float = 0.75, steps: int = 4) -> Dat
     return materialize(best.join(spread, "group").withColumn("scale", F.greatest("scale", F.lit(1.0))))
 
 
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """All columns of ``docs`` plus ``stats`` (see :func:`text_statistics`)."""
+    return docs.withColumn("stats", text_statistics(F.col("text")))
+
+
 def judge_documents(docs: DataFrame, cutoff: float = 30.0, least_rows: int = 200) -> DataFrame:
-    """Statistics and verdict of each document: ``doc_id``, ``text_hash``, ``stats``, ``base_failed``, ``distance``, ``kept``.
+    """All columns of ``docs`` plus ``rules``: a struct of ``base_failed``, ``distance`` and ``kept``.
 
-    A document fails the base rules with fewer than 50 words, or if over half
-    of its words repeat in runs of three.  The others are compared with their
-    language and source: a squared robust distance over ``cutoff`` rejects.
-    Groups with fewer than ``least_rows`` such documents are judged together by
-    language, and languages with fewer all together.
+    ``docs`` has ``lang``, ``source`` and ``stats``; as it is read several
+    times, pass a stored table.  A document fails the base rules with fewer than
+    50 words, or if over half of its words repeat in runs of three.  The others
+    are compared with their language and source: a squared robust distance over
+    ``cutoff`` rejects.  Groups with fewer than ``least_rows`` such documents are
+    judged together by language, and languages with fewer all together.
 
     Null and empty texts fail the base rules.  Null languages and sources are
-    groups of their own.  Repeated rows get equal verdicts.  Other columns are
-    not read; an empty table gives an empty result.
+    groups of their own.  Repeated rows get equal verdicts.  An empty table gives
+    an empty result.
     """
-    rows = materialize(docs.select(
-        "doc_id", F.xxhash64("text").alias("text_hash"), null_safe("lang").alias("lang"), null_safe("source").alias("source"),
-        text_statistics(F.col("text")).alias("stats")))
     n, repeats = F.col("stats.words.n_words"), F.col("stats.words.n_repeat_words")
-    rows = rows.withColumn("base_failed", (n < 50) | (100 * repeats > 50 * n)).withColumns(
-        dict(zip(VECTOR, _vector(F.col("stats")))))
-    sizes = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    langs = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"))
-    groups = materialize(sizes.join(langs, "lang").select("lang", "source", F.when(
-        F.col("n") >= least_rows, F.to_json(F.struct("lang", "source"))).when(
-        F.col("n_lang") >= least_rows, F.to_json(F.struct("lang"))).otherwise("{}").alias("group")))
-    rows = rows.join(groups, ["lang", "source"], "left")
-    fits = fit_envelopes(materialize(rows.where("not base_failed").select("group", *VECTOR)))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), null_safe("lang").alias("lang_key"),
+                       null_safe("source").alias("source_key"), ((n < 50) | (100 * repeats > 50 * n)).alias("base_failed"),
+                       *[x.alias(name) for name, x in zip(VECTOR, _vector(F.col("stats")))])
+    sizes = rows.where("not base_failed").groupBy("lang_key", "source_key").agg(F.count("*").alias("n"))
+    langs = sizes.groupBy("lang_key").agg(F.sum("n").alias("n_lang"))
+    # both small tables are stored, so the planner knows their size and may broadcast them
+    groups = stored(sizes.join(langs, "lang_key").select("lang_key", "source_key", F.when(
+        F.col("n") >= least_rows, F.to_json(F.struct("lang_key", "source_key"))).when(
+        F.col("n_lang") >= least_rows, F.to_json(F.struct("lang_key"))).otherwise("{}").alias("group")))
+    rows = rows.join(groups, ["lang_key", "source_key"], "left")
+    fits = stored(fit_envelopes(materialize(rows.where("not base_failed").select("group", *VECTOR))))
     far = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
-    return rows.join(fits, "group", "left").select(
-        "doc_id", "text_hash", "stats", "base_failed", far.alias("distance"),
-        (~F.col("base_failed") & (F.coalesce(far, F.lit(0.0)) <= cutoff)).alias("kept"))
+    return rows.join(fits, "group", "left").select("doc.*", F.struct(
+        "base_failed", far.alias("distance"),
+        (~F.col("base_failed") & (F.coalesce(far, F.lit(0.0)) <= cutoff)).alias("kept")).alias("rules"))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics and the rules' verdict for every document of ``documents``."""
+    docs = with_statistics(read_table(spark, data_dir, "documents"))
     s = F.col("stats")
-    return judge_documents(read_table(spark, data_dir, "documents")).select(
+    return judge_documents(stored(docs.select("doc_id", "lang", "source", "stats"))).select(
         "doc_id", s["words"]["n_words"].alias("n_words"), s["words"]["word_chars"].alias("word_chars"),
         s["n_symbols"].alias("n_symbols"), s["n_dup_lines"].alias("n_dup_lines"),
-        s["words"]["n_repeat_words"].alias("n_repeat_words"), "base_failed", "kept", "distance")
+        s["words"]["n_repeat_words"].alias("n_repeat_words"), "rules.base_failed", "rules.kept", "rules.distance")
