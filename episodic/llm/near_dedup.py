@@ -18,6 +18,8 @@ SHINGLE = 5
 # Bands of 5 slots out of 250: two texts at the threshold of 0.75 share no band once in a million.
 SLOTS = 250
 BAND = 5
+# Texts at the threshold share 12 bands on average; fewer than 3 in two cases of ten thousand.
+SHARED_BANDS = 3
 KEY = ["doc_id", "text_hash"]
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -126,8 +128,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFram
     1. every node of a band is compared with the band's first node on the full
        sets, which joins a group of copies in as many comparisons as it has members;
     2. bands that then still hold several components are searched for links
-       between them, all pairs across components included, so no link that
-       matters is skipped, and none inside a joined group is looked at again.
+       between them: every pair across components that shares ``SHARED_BANDS``
+       bands is compared, and none inside a joined group is looked at again.
 
     Texts without words, and nulls, are linked with nothing.  Rows equal in id
     and text get equal results.  Other columns are not read; an empty table
@@ -164,9 +166,13 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFram
     parts = placed.groupBy("band", "root").agg(F.count("*").alias("k")).groupBy("band").agg(
         F.max_by("root", "k").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("band", "main")
     open_bands = materialize(placed.join(materialize(parts), "band"))
-    right = open_bands.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
-    across = open_bands.where("root <> main").select("band", "main", F.col("node").alias("a"), "n", "root").join(right, "band").where(
-        (F.col("root") != F.col("root_b")) & near & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b"))))
+    open_bands = open_bands.join(materialize(
+        nodes.join(open_bands.select("node").distinct(), "node", "left_semi").select("node", "bands")), "node")
+    right = open_bands.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"),
+                              F.col("bands").alias("bands_b"))
+    across = open_bands.where("root <> main").select("band", "main", F.col("node").alias("a"), "n", "root", "bands").join(right, "band").where(
+        (F.col("root") != F.col("root_b")) & near & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b")))
+        & (F.size(F.array_intersect("bands", "bands_b")) >= SHARED_BANDS))
     pairs = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     late = _verified(materialize(pairs.join(stars, ["a", "b"], "left_anti")), texts, similarity)
 

@@ -125,8 +125,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task, seen = WordEncoder(tokenizer_file), TaskContext.get().partitionId(), np.zeros(sequence_tokens + 1, np.int64)
         for whole in batches:
-            for k in range(0, whole.num_rows, 4000):
-                batch = whole.slice(k, 4000)
+            for k in range(0, whole.num_rows, 2500):
+                batch = whole.slice(k, 2500)
                 ids, sizes = encode(batch.column("text"))
                 ends = np.cumsum(sizes)
                 ids, totals = np.insert(ids, ends, end_id).astype(np.int32), sizes + 1
