@@ -86,8 +86,7 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
         docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), plain.alias("lines"))
         .select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_hash", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
                 F.transform("lines", lambda x: F.when(x == "", 0).otherwise(
-                    F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1)).alias("words"))
-        .where(F.aggregate("words", F.lit(0), lambda a, x: a + x) >= least_words))
+                    F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1)).alias("words")))
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

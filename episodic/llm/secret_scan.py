@@ -12,8 +12,8 @@ from episodic.llm.common import read_table
 # kind, pattern, group whose length counts, least length; matches that are too short are dropped.
 PATTERNS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    ("access", r"AKIA[A-Z0-9]+", 0, 18),
-    ("hex", r"[0-9a-f]+", 0, 16),
+    ("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
+    ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
 # What a random key may consist of; longer runs of it are scored by the models.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
@@ -27,7 +27,6 @@ def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> C
     Offsets are code points: a match starts after the pieces between matches
     and the matches before it.
     """
-    quick = pattern if group else pattern.removesuffix("+") + (f"{{{least},}}" if pattern.endswith("+") else "")
     p = F.lit(pattern)
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, p, F.lit(0)).alias("hit"),
                          F.regexp_extract_all(text, p, F.lit(group)).alias("value"))
@@ -41,7 +40,7 @@ def _matches(text: Column, kind: int, pattern: str, group: int, least: int) -> C
                         .otherwise(acc["spans"]).alias("spans"))
 
     found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda acc: acc["spans"])
-    return F.when(F.regexp_like(text, F.lit(quick)), found).otherwise(none)
+    return F.when(F.regexp_like(text, p), found).otherwise(none)
 
 
 def pattern_spans(text: Column) -> Column:
