@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # `YYYY-MM-DD`, optionally followed by ` HH:MM:SS` and a fraction of a second.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,9 +48,9 @@ def dicom_timestamp(date_text: Column | str, time_text: Column | str) -> Column:
     t = F.when(F.length(whole) < 6, F.lpad(whole, 6, "0")).otherwise(whole)
     hh, mm, ss = (F.substring(t, 1, 2), F.substring(t, 3, 2), F.substring(t, 5, 2))
     valid = (
-        d.rlike(r"^[0-9]{8}$")
+        d.rlike(r"^[0-9]{8}\z")
         & (F.length(whole) > 0)
-        & t.rlike(r"^[0-9]{6}$")
+        & t.rlike(r"^[0-9]{6}\z")
         & (hh <= F.lit("23")) & (mm <= F.lit("59")) & (ss <= F.lit("59"))
     )
     text = F.concat_ws(

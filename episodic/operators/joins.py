@@ -62,16 +62,13 @@ def attach_by_key(big: DataFrame, small: DataFrame, key: str, spread: Column) ->
 
 
 def left_join_known_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """``left.join(right, key, "left")`` that keeps rows with a null key out of the shuffle.
+    """``left.join(right, key, "left")`` for a text key that is often null on the left.
 
     A shuffled outer join hashes every null key to the same task, so a column
     that is often null (a note link an ECG may not have) turns into one hot
-    partition.  Null keys can never match; those rows skip the join and get
-    null right-hand columns.
+    partition.  Null keys can never match; here such rows join on a text of
+    their own that starts with a NUL character, which spreads them out.
     """
-    k = F.col(key)
-    matched = left.where(k.isNotNull()).join(right, key, "left")
-    extra = [f for f in right.schema.fields if f.name != key]
-    unmatched = left.where(k.isNull()).select(
-        *left.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
-    return matched.unionByName(unmatched)
+    own = F.concat(F.lit("\0"), F.xxhash64(*left.columns).cast("string"))
+    known = right.withColumnRenamed(key, "_key")
+    return left.withColumn("_key", F.coalesce(key, own)).join(known, "_key", "left").drop("_key")

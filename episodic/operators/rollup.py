@@ -61,16 +61,16 @@ def attach_rollups(rows: DataFrame, rollups: Sequence[tuple[DataFrame, RollupSpe
                    column_order: Sequence[str] | None = None) -> DataFrame:
     """Left-join entity rollups onto finer rows and fill defaults.
 
-    The rollups are first outer-joined with each other at entity grain (they
-    are all hash-partitioned by the key after their own aggregation), so the
-    fine rows are shuffled once however many rollups are attached.  Entities
+    The rollups are left-joined one after another onto the distinct keys of
+    ``rows``.  Those joins keep the partitioning by key, so each rollup's lists
+    are shuffled once, and so are the fine rows.  Entities
     with no rollup row get empty lists, count 0 and flag 0 - never null.
     """
     key = rollups[0][1].key
-    wide = None
+    wide = rows.select(key).distinct()
     for df, spec in rollups:
         part = df.select(key, *spec.columns)
-        wide = part if wide is None else wide.join(part, key, "full")
+        wide = wide.join(part, key, "left")
     joined = rows.join(wide, key, "left")
     fills: dict[str, Column] = {}
     for _, spec in rollups:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -109,8 +110,11 @@ def run_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
     """A stable output folder for one input folder below the session's shared folder.
 
     Stable, so that a rerun over the same input replaces its earlier outputs.
+    A URI such as ``s3a://bucket/raw`` is taken as it is; only a plain local
+    path depends on the working directory.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     return shared_dir(spark, purpose, key)
 
 

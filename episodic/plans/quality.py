@@ -72,7 +72,9 @@ def row_fingerprint(df: DataFrame):
     types = dict(df.dtypes)
     cols = [F.base64(F.col(f"`{c}`")).alias(c) if types[c] == "binary" else F.col(f"`{c}`")
             for c in df.columns]
-    js = F.to_json(F.struct(*cols), {"ignoreNullFields": "false"})
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"  # the default drops microseconds
+    js = F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "timestampFormat": exact,
+                                     "timestampNTZFormat": exact})
     return F.concat(F.hex(F.xxhash64(js)), F.sha2(js, 256))
 
 

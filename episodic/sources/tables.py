@@ -164,15 +164,13 @@ def conform(df: DataFrame, name: str, lenient: bool = False) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
-               validate: bool = False) -> DataFrame:
+               validate: bool = True) -> DataFrame:
     """Read one raw table and conform it to its declared schema.
 
     ``fmt`` is ``parquet`` or ``csv``; CSV files (plain or gzip) need a header
-    line and may hold quoted multi-line text.  Parquet is read with the
-    declared schema, which binds columns by name and skips the schema
-    inference job; a column absent from the files reads as null.  With
-    ``validate`` the stored schema is inferred first and missing required
-    columns raise.
+    line and may hold quoted multi-line text.  A Parquet table that lacks a
+    required column raises.  Without ``validate`` it is read with the declared
+    schema, which skips the schema inference job, and such a column reads as null.
     """
     if fmt == "parquet":
         if validate:
@@ -221,7 +219,7 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, root: str | None, fmt: str = "parquet",
-                 frames: dict[str, DataFrame] | None = None, validate: bool = False):
+                 frames: dict[str, DataFrame] | None = None, validate: bool = True):
         self.spark = spark
         self.root = root.rstrip("/") if root else root
         self.fmt = fmt

@@ -16,6 +16,11 @@ state store and merges each batch's updated admissions into a keyed table.
 
 from __future__ import annotations
 
+import functools
+import itertools
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,6 +58,49 @@ class NoteMatcher:
                 .select(*NOTE_CONTENT_COLUMNS))
 
 
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path, modification time and length of the files of a table, which may be one file."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            .select("path", "modificationTime", "length"))
+
+
+def run_generation(spark: SparkSession, root: str, notes: str, cohort_inputs: Sequence[str]) -> str:
+    """The folder below ``root`` in which a stream over these inputs may go on.
+
+    A stream's output holds what it made of the files it has read, so it may
+    only continue if those files and all ``cohort_inputs`` are still the same and
+    nothing but new note files has appeared.  The folder's name has a
+    fingerprint of the cohort's files and a number; the note files known to it
+    are kept beside its output.  When one of them has changed or gone, the next
+    number starts afresh.
+    """
+    cohort = functools.reduce(DataFrame.unionByName, [input_files(spark, p) for p in cohort_inputs])
+    mark = cohort.agg(F.hex(F.xxhash64(F.count("*"), F.sum(F.xxhash64(*cohort.columns).cast("decimal(38,0)"))))).first()[0]
+    now = input_files(spark, notes)
+    for number in itertools.count():
+        folder = f"{root}/{mark}-{number}"
+        try:
+            known = spark.read.parquet(f"{folder}/inputs").distinct()
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+                raise
+            known = None
+        if known is None or known.join(now, now.columns, "left_anti").isEmpty():
+            new = now if known is None else now.join(known, now.columns, "left_anti")
+            new.write.mode("append").parquet(f"{folder}/inputs")
+            return folder
+    raise AssertionError("unreachable")
+
+
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """The notes table at ``path`` as a stream, whether it is a file or a folder of files."""
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    first = input_files(spark, path).first()
+    if first is not None and first["path"].rstrip("/").endswith(f"/{name}"):
+        return read_note_stream(spark, folder, name)
+    return read_note_stream(spark, path)
+
+
 def read_note_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Notes files landing in ``folder`` as a stream with the declared note columns."""
@@ -109,12 +157,19 @@ def rollup_from_state(state: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- queries over a folder
 
+def _inputs(data_dir: str) -> list[str]:
+    """The notes table, then the tables that decide the cohort and its admissions."""
+    return [f"{data_dir.rstrip('/')}/{t}.parquet" for t in (
+        "notes", "admissions", "diagnoses", "category_rules", "patients", "icustays", "icd_titles")]
+
+
 def note_stream_assignment(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            ) -> DataFrame:
     """Stream the notes table against the cohort and return the appended matched notes."""
-    root = out_dir or run_folder(spark, data_dir, "note_stream_assignment")
+    notes, *cohort = _inputs(data_dir)
+    root = run_generation(spark, out_dir or run_folder(spark, data_dir, "note_stream_assignment"), notes, cohort)
     matcher = NoteMatcher(cohort_intervals(Tables(spark, data_dir)))
-    stream = read_note_stream(spark, data_dir, "notes.parquet")
+    stream = stream_table(spark, notes)
     run_assignment_stream(stream, matcher, f"{root}/matched_notes", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/matched_notes").select(*NOTE_CONTENT_COLUMNS)
 
@@ -122,10 +177,11 @@ def note_stream_assignment(spark: SparkSession, data_dir: str, out_dir: str | No
 def note_rollup_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        ) -> DataFrame:
     """Stream the notes table into per-admission note lists and return the final lists."""
-    root = out_dir or run_folder(spark, data_dir, "note_rollup_stream")
+    notes, *cohort = _inputs(data_dir)
+    root = run_generation(spark, out_dir or run_folder(spark, data_dir, "note_rollup_stream"), notes, cohort)
     matcher = NoteMatcher(cohort_intervals(Tables(spark, data_dir)))
     table = KeyedTable(spark, f"{root}/rollup", "hadm_id")
-    stream = read_note_stream(spark, data_dir, "notes.parquet")
+    stream = stream_table(spark, notes)
     run_rollup_stream(stream, matcher, table, f"{root}/checkpoint")
     state = table.read()
     if state is None:

@@ -118,4 +118,7 @@ def admission_labels_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     root = out_dir or run_folder(spark, data_dir, "admission_labels_upsert")
     up = AdmissionLabelUpsert(spark, root, t.patients)
     up.merge(t.admissions, t.icustays)
-    return up.read()
+    out = up.read()
+    if out is None:  # no admission has ever arrived
+        out = admission_labels(t.admissions.limit(0), t.patients, t.icustays).select(*ADMISSION_LABEL_COLUMNS)
+    return out

@@ -5,6 +5,8 @@ All rows here are made up for the tests.
 
 import datetime as dt
 
+import pytest
+
 from episodic.functions.gaps import whole_days, within_horizon
 from episodic.functions.timeparse import dicom_timestamp, parse_time_text
 from episodic.plans import codes, cxr, ecg, echo, multimodal, notes
@@ -201,3 +203,31 @@ def test_empty_cohort_keeps_full_schema(spark):
     assert allm.count() == 0
     assert "matched_echo_dicom_paths" in allm.columns and len(allm.columns) == 95
     assert multimodal.training_labels(allm).columns[-1] == "echo_dicom_count"
+
+
+def test_times_with_a_line_end_and_microseconds(spark):
+    from episodic.functions.timeparse import dicom_timestamp, parse_time_text
+    from episodic.plans.quality import repeat_counts
+
+    row = spark.sql("select '2150-01-02\\n' t, '21500102\\n' d, '101010\\n' h, '21500102' good").select(
+        parse_time_text("t"), dicom_timestamp("d", "h"), dicom_timestamp("good", "h")).first()
+    assert list(row) == [None, None, None]
+    times = spark.sql("select timestamp_ntz'2150-01-02 00:00:00.000001' t, timestamp'2150-01-02 00:00:00' u "
+                      "union all select timestamp_ntz'2150-01-02 00:00:00.000002', timestamp'2150-01-02 00:00:00'")
+    assert repeat_counts("times", times).first()["distinct_rows"] == 2
+
+
+def test_a_missing_required_column_raises(spark, tmp_path):
+    from episodic.sources.tables import Tables
+
+    spark.sql("select 1L subject_id, 'F' gender").write.parquet(str(tmp_path / "patients.parquet"))
+    with pytest.raises(Exception, match="dod|anchor_age"):
+        Tables(spark, str(tmp_path)).patients.count()
+
+
+def test_output_folder_of_a_uri_ignores_the_working_directory(spark, tmp_path, monkeypatch):
+    from episodic.plans.build import run_folder
+
+    here = run_folder(spark, "s3a://bucket/raw", "x")
+    monkeypatch.chdir(tmp_path)
+    assert run_folder(spark, "s3a://bucket/raw", "x") == here

@@ -94,3 +94,41 @@ def test_admission_label_upsert_any_split_and_replay(spark, request, folder):
     got = up.read()
     want = labels.admission_outcome_labels(spark, data_dir)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+@pytest.fixture
+def folder_of_notes(spark, odd_dir):
+    """A copy of the data folder whose notes table is a folder of part files."""
+    root = tempfile.mkdtemp(prefix="notes-folder-")
+    for name in os.listdir(odd_dir):
+        if name != "notes.parquet":
+            os.symlink(os.path.join(odd_dir, name), os.path.join(root, name))
+    spark.read.parquet(f"{odd_dir}/notes.parquet").repartition(3).write.parquet(f"{root}/notes.parquet")
+    return root
+
+
+def test_note_stream_follows_its_input(spark, folder_of_notes):
+    out, table = tempfile.mkdtemp(prefix="q-"), f"{folder_of_notes}/notes.parquet"
+
+    def check():
+        got = note_streams.note_stream_assignment(spark, folder_of_notes, out)
+        want = notes.matched_note_content(spark, folder_of_notes)
+        assert normalized(got.collect()) == normalized(want.collect())
+
+    check()
+    some = spark.read.parquet(table).limit(40).withColumn("note_id", F.concat(F.lit("new-"), "note_id"))
+    more = spark.createDataFrame(some.collect(), some.schema)
+    more.write.mode("append").parquet(table)  # new files: the stream goes on
+    check()
+    more.write.mode("overwrite").parquet(table)  # files it has read are gone: it starts afresh
+    check()
+    assert len(os.listdir(out)) == 2
+
+
+def test_label_upsert_of_no_admissions_is_empty(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="empty-")
+    for name in ("patients", "icustays"):
+        os.symlink(f"{odd_dir}/{name}.parquet", f"{root}/{name}.parquet")
+    spark.read.parquet(f"{odd_dir}/admissions.parquet").limit(0).write.parquet(f"{root}/admissions.parquet")
+    got = upserts.admission_labels_upsert(spark, root, tempfile.mkdtemp(prefix="q-"))
+    assert got.count() == 0 and "hadm_id" in got.columns
