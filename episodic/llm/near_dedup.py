@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from episodic.llm.common import GAP, SPACES, connected_components, read_table, stored
@@ -18,8 +18,6 @@ SHINGLE = 5
 # Bands of 5 slots out of 250: two texts at the threshold of 0.75 share no band once in a million.
 SLOTS = 250
 BAND = 5
-# Texts at the threshold share 12 bands on average; fewer than 3 in two cases of ten thousand.
-SHARED_BANDS = 3
 KEY = ["doc_id", "text_hash"]
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -116,6 +114,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
                        .mapInArrow(confirm, "a long, b long"))
 
 
+def _across(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of ``nodes`` with different roots that share one of their rarest shingles.
+
+    Sets that reach ``similarity`` have a least overlap, so their shingles can't
+    all differ among the rarest ones of each, as many as that overlap leaves
+    over, plus one.  Texts around one common passage are thus not paired by it.
+    """
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for k in range(0, whole.num_rows, 200):
+                batch = whole.slice(k, 200)
+                sets = shingle_sets(batch.column("text"))
+                rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("node").take(rows), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"])
+
+    rows = materialize(texts.join(nodes.select("node"), "node", "left_semi").select("node", "text").mapInArrow(
+        shingles, "node long, shingle long"))
+    common = rows.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1")
+    # shingles of one text only come first in the order and match nothing
+    by_node = Window.partitionBy("node")
+    rare = materialize(
+        rows.join(common, "shingle").join(nodes, "node")
+        .withColumn("place", F.row_number().over(by_node.orderBy("k", "shingle")) + F.col("n") - F.count("*").over(by_node))
+        .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * similarity - 1e-6) + 1)
+        .select("shingle", "node", "n", "root", "place"))
+    other = rare.select("shingle", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"), F.col("place").alias("place_b"))
+    overlap = F.ceil((F.col("n") + F.col("m")) * (similarity / (1 + similarity)) - 1e-6)
+    return rare.withColumnRenamed("node", "a").join(other, "shingle").where(
+        (F.col("a") < F.col("b")) & (F.col("root") != F.col("root_b"))
+        & (F.col("place") <= F.col("n") - overlap + 1) & (F.col("place_b") <= F.col("m") - overlap + 1)).select("a", "b").distinct()
+
+
 def group_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     """Near-duplicate group of each document: ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -128,8 +159,8 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFram
     1. every node of a band is compared with the band's first node on the full
        sets, which joins a group of copies in as many comparisons as it has members;
     2. bands that then still hold several components are searched for links
-       between them: every pair across components that shares ``SHARED_BANDS``
-       bands is compared, and none inside a joined group is looked at again.
+       between them: their nodes are compared across components if they share a
+       band and one of their rarest shingles, which no link can lack.
 
     Texts without words, and nulls, are linked with nothing.  Rows equal in id
     and text get equal results.  Other columns are not read; an empty table
@@ -163,18 +194,11 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFram
 
     roots = materialize(connected_components(links))
     placed = materialize(members.join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root")))
-    parts = placed.groupBy("band", "root").agg(F.count("*").alias("k")).groupBy("band").agg(
-        F.max_by("root", "k").alias("main"), F.count("*").alias("roots")).where("roots > 1").select("band", "main")
-    open_bands = materialize(placed.join(materialize(parts), "band"))
-    open_bands = open_bands.join(materialize(
-        nodes.join(open_bands.select("node").distinct(), "node", "left_semi").select("node", "bands")), "node")
-    right = open_bands.select("band", F.col("node").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"),
-                              F.col("bands").alias("bands_b"))
-    across = open_bands.where("root <> main").select("band", "main", F.col("node").alias("a"), "n", "root", "bands").join(right, "band").where(
-        (F.col("root") != F.col("root_b")) & near & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b")))
-        & (F.size(F.array_intersect("bands", "bands_b")) >= SHARED_BANDS))
-    pairs = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    late = _verified(materialize(pairs.join(stars, ["a", "b"], "left_anti")), texts, similarity)
+    mixed_bands = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("band")
+    pairs = materialize(_across(materialize(placed.join(mixed_bands, "band").select("node", "n", "root").distinct()), texts, similarity))
+    bands = lambda c: nodes.select(F.col("node").alias(c), F.col("bands").alias(f"bands_{c}"))
+    pairs = pairs.join(stars, ["a", "b"], "left_anti").join(bands("a"), "a").join(bands("b"), "b").where(F.arrays_overlap("bands_a", "bands_b"))
+    late = _verified(materialize(pairs.select("a", "b")), texts, similarity)
 
     roots = materialize(connected_components(links.unionByName(late)))
     grouped = signed.join(roots, "node", "left").withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
