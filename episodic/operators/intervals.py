@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from episodic.operators.sequence import time_bucket
@@ -58,11 +58,15 @@ def candidate_lists(intervals: DataFrame, on: Sequence[str], start: str, end: st
     """Per (key, bucket), the intervals touching the bucket as a sorted list.
 
     Each list element is a struct of ``order`` fields, ``start``, ``end`` and
-    ``payload`` fields, sorted by ``order``.  A list holds only the intervals
-    that overlap one bucket of one key, so its length is bounded by how many
-    stays overlap in time, not by the size of the key.
+    ``payload`` fields, sorted by ``order``.  If that order begins with
+    ``start``, an interval that ends no later than one before it lies inside
+    that one and can never be the first match, so it is left out.
     """
     iv = explode_buckets(intervals, start, end, bucket_days)
+    if order[0] == start:
+        before = Window.partitionBy(*on, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        reached = F.max(end).over(before)
+        iv = iv.withColumn("_reached", reached).where(F.col("_reached").isNull() | (F.col(end) > F.col("_reached")))
     fields = [*order, *[c for c in (start, end, *payload) if c not in order]]
     elem = F.struct(*[F.col(c).alias(c) for c in fields])
     return iv.groupBy(*on, _B).agg(F.array_sort(F.collect_list(elem)).alias("_candidates"))

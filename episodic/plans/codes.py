@@ -70,6 +70,12 @@ def admission_intervals(cohort: DataFrame) -> DataFrame:
     return cohort.select("subject_id", "hadm_id", "admittime", "dischtime").distinct()
 
 
+def cohort_diagnoses(tables: Tables) -> DataFrame:
+    """Diagnoses with a coarse category, with both categories but no outcome labels."""
+    categories = code_category_table(tables.diagnoses, tables.category_rules)
+    return tables.diagnoses.join(cohort_codes(categories), ["icd_code", "icd_version"], "inner")
+
+
 def cohort_intervals(tables: Tables) -> DataFrame:
     """Cohort admission intervals straight from diagnoses, rules and admissions.
 
@@ -77,9 +83,7 @@ def cohort_intervals(tables: Tables) -> DataFrame:
     bounds, so the labels (and their windows) are not computed here.
     Diagnoses whose admission is unknown give an interval with null bounds.
     """
-    cats = code_category_table(tables.diagnoses, tables.category_rules)
-    keys = (tables.diagnoses.join(cohort_codes(cats), ["icd_code", "icd_version"], "inner")
-            .select("subject_id", "hadm_id").distinct())
+    keys = cohort_diagnoses(tables).select("subject_id", "hadm_id").distinct()
     adm = tables.admissions.select("subject_id", "hadm_id", "admittime", "dischtime")
     return keys.join(adm, ["subject_id", "hadm_id"], "left").select(
         "subject_id", "hadm_id", "admittime", "dischtime")
@@ -132,8 +136,7 @@ def cohort_admission_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fine_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort diagnoses, admissions and patients per (coarse, fine) category pair."""
-    c = build_cohort(Tables(spark, data_dir))
-    return (c.groupBy(*CATEGORY_COLUMNS)
+    return (cohort_diagnoses(Tables(spark, data_dir)).groupBy(*CATEGORY_COLUMNS)
             .agg(F.count(F.lit(1)).alias("diagnosis_rows"),
                  F.count_distinct("hadm_id").alias("admissions"),
                  F.count_distinct("subject_id").alias("subjects")))

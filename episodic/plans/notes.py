@@ -14,7 +14,7 @@ to the notes rows in a single shuffle of the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.functions.timeparse import parse_time_text
@@ -41,6 +41,21 @@ def note_candidates(intervals: DataFrame) -> DataFrame:
             .select("subject_id", "hadm_id", "admittime", "dischtime"))
 
 
+def own_admission_key(own: str, salt: str) -> Column:
+    """The stored admission id as a join key.
+
+    Rows without one get keys after ``salt``: they match nothing, and a patient
+    with many of them does not fill one task.
+    """
+    return F.coalesce(F.col(own).cast("string"), F.concat(F.lit("none "), F.col(salt).cast("string")), F.lit("none"))
+
+
+def own_admissions(candidates: DataFrame) -> DataFrame:
+    """The candidates a note may fall back to, by (subject_id, ``_own_key``)."""
+    return (candidates.select("subject_id", F.col("hadm_id").cast("string").alias("_own_key"))
+            .distinct().withColumn("_own_ok", F.lit(True)))
+
+
 def assignment_lookup(keys: DataFrame, intervals: DataFrame,
                       bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
     """Assigned admission for note keys (subject_id, own_hadm_id, charttime).
@@ -53,9 +68,8 @@ def assignment_lookup(keys: DataFrame, intervals: DataFrame,
                             order=["admittime", "hadm_id"], payload=[], bucket_days=bucket_days)
     timed = first_containing(keys, lists, ["subject_id"], "charttime", "admittime", "dischtime",
                              bucket_days=bucket_days, out="_hit")
-    own = (cand.select("subject_id", F.col("hadm_id").alias("own_hadm_id")).distinct()
-           .withColumn("_own_ok", F.lit(True)))
-    both = timed.join(own, ["subject_id", "own_hadm_id"], "left")
+    both = timed.withColumn("_own_key", own_admission_key("own_hadm_id", "charttime")).join(
+        own_admissions(cand), ["subject_id", "_own_key"], "left")
     assigned = F.coalesce(F.col("_hit")["hadm_id"],
                           F.when(F.col("_own_ok"), F.col("own_hadm_id")))
     return (both.withColumn("hadm_id", assigned).where(F.col("hadm_id").isNotNull())

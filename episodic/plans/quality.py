@@ -150,20 +150,20 @@ def report_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     refs = (t.cxr_images.select(F.col("report_path").alias("path"))
             .where(F.col("path").isNotNull()).distinct().withColumn("_ref", F.lit(True)))
-    files = t.report_files.select("path", "content").withColumn("_file", F.lit(True))
+    size, text = F.octet_length("content"), F.col("content").cast("string")
+    valid = F.is_valid_utf8(text)
+    # judged before the join, so that no content is shuffled
+    files = t.report_files.select("path", F.lit(True).alias("_file"), (size == 0).alias("_empty"), ((size > 0) & ~valid).alias("_bad"),
+                                  (valid & (F.instr(text, "\r") > 0)).alias("_crlf"))
     j = refs.join(files, "path", "full")
-    content = F.col("content")
-    size = F.octet_length(content)
-    valid = F.is_valid_utf8(content.cast("string"))
     ref = F.col("_ref").isNotNull()
     has = F.col("_file").isNotNull()
     return j.agg(
         F.count_if(ref).alias("referenced_paths"),
         F.count_if(ref & ~has).alias("missing"),
-        F.count_if(ref & has & (size == 0)).alias("empty"),
-        F.count_if(ref & has & (size > 0) & ~valid).alias("undecodable"),
-        F.count_if(ref & has & valid & (F.instr(content.cast("string"), "\r") > 0))
-        .alias("crlf"),
+        F.count_if(ref & F.col("_empty")).alias("empty"),
+        F.count_if(ref & F.col("_bad")).alias("undecodable"),
+        F.count_if(ref & F.col("_crlf")).alias("crlf"),
         F.count_if(~ref & has).alias("orphan_files"))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from episodic.operators.joins import materialize
 from episodic.plans.build import build_dataset, run_folder
 from episodic.plans.cxr import matched_images, report_table
 from episodic.sources.tables import Tables
@@ -49,7 +50,11 @@ def debug_subject_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def debug_report_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 matched X-ray report rows, for a quick check run."""
     t = Tables(spark, data_dir)
-    return first_report_rows(report_table(matched_images(t), t.report_files))
+    path = F.col("report_path").alias("cxr_report_path")
+    keys = matched_images(t).select("subject_id", "hadm_id", "study_id", "cxr_time", path).distinct()
+    few = materialize(first_report_rows(keys).withColumnRenamed("cxr_report_path", "report_path"))
+    named = few.select(F.col("report_path").alias("path")).distinct()  # no more than the sample has rows
+    return report_table(few, t.report_files.join(F.broadcast(named), "path", "left_semi"))
 
 
 def debug_cohort_build_run(spark: SparkSession, data_dir: str,

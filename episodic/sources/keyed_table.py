@@ -1,71 +1,71 @@
 """A Parquet table holding one row per key, merged batch by batch.
 
-Rows are spread over hash buckets (a partition column), and a merge rewrites
-only the buckets its batch touches, with dynamic partition overwrite.  The
-merged content is checkpointed before it is written, so the write never reads
-the files it replaces.
+Each merge writes its batch to a numbered folder of its own and touches no
+other, so its cost follows the batch.  Reading picks the winning row per key:
+with a ``prefer`` order the row that sorts first, so batches may be merged in
+any order and again; without it the row of the latest batch.
 
-Merging is idempotent and order-free when a ``prefer`` order is given: for
-each key the row that sorts first among the stored row and the batch rows
-wins, so replaying a batch or merging batches in another order ends with the
-same table.  Without ``prefer``, batch rows replace stored rows.
+A folder counts once its write is complete.  A merge that is stopped leaves the
+table as it was, and merging the batch again under its number replaces what was
+left.  After ``compact_after`` batches their winners are written to one new
+folder, which takes the place of all before it.  Replaced folders are no longer
+read; they stay on disk for readers that still use them, and may be removed by
+whoever owns the table.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+BATCH, MERGED = "batch-", "merged-"
+_NUMBER = "_batch"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, prefer: Sequence[Column] = (), compact_after: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
-        self.buckets = buckets
+        self.prefer = list(prefer)
+        self.compact_after = compact_after
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
+    def _folders(self) -> dict[str, int]:
+        """Folders that make up the table, with their numbers."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        done = {n: int(n.rsplit("-", 1)[1]) for n in names if n.startswith((BATCH, MERGED))
+                and fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{n}/_SUCCESS"))}
+        base = max((k for n, k in done.items() if n.startswith(MERGED)), default=-1)
+        return {n: k for n, k in done.items() if k > base or n == f"{MERGED}{base}"}
 
-    def read(self) -> DataFrame | None:
-        """The current rows without the bucket column, or None before the first merge."""
-        stored = self._stored()
-        return None if stored is None else stored.drop(BUCKET)
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        """One row per key; exact ties go by the remaining columns."""
+        rest = [c for c in rows.columns if c not in (self.key, _NUMBER)]
+        order = self.prefer or [-F.col(_NUMBER)]
+        rank = F.struct(*[o.alias(f"_p{i}") for i, o in enumerate(order)], *[F.col(c).alias(c) for c in rest])
+        return rows.groupBy(self.key).agg(F.min(rank).alias("_r")).select(self.key, *[F.col("_r")[c].alias(c) for c in rest])
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+    def read(self) -> DataFrame | None:
+        """The current rows, or None before the first merge."""
+        parts = [self.spark.read.parquet(f"{self.path}/{name}").withColumn(_NUMBER, F.lit(number))
+                 for name, number in self._folders().items()]
+        return self._winners(functools.reduce(DataFrame.unionByName, parts)) if parts else None
 
-    def merge(self, batch: DataFrame, prefer: Sequence[Column] | None = None) -> None:
-        """Merge ``batch`` into the table (see the module notes for the rule)."""
-        from episodic.operators.joins import materialize
+    def merge(self, batch: DataFrame, number: int | None = None) -> None:
+        """Merge ``batch``; rows with a null key are left out.
 
-        cols = batch.columns
-        incoming = batch.where(F.col(self.key).isNotNull()).withColumn(BUCKET, self._bucket())
-        stored = self._stored()
-        if stored is not None:
-            touched = incoming.select(BUCKET).distinct()
-            current = stored.join(F.broadcast(touched), BUCKET, "left_semi").select(*cols, BUCKET)
-            if prefer is None:
-                kept = current.join(incoming.select(self.key).distinct(), self.key, "left_anti")
-                incoming = kept.unionByName(incoming)
-            else:
-                incoming = current.unionByName(incoming)
-        order = list(prefer) if prefer is not None else []
-        rank = F.struct(*[o.alias(f"_p{i}") for i, o in enumerate(order)],
-                        *[F.col(c).alias(c) for c in cols if c != self.key], F.col(BUCKET))
-        best = incoming.groupBy(self.key).agg(F.min(rank).alias("_r"))
-        merged = best.select(self.key, *[F.col("_r")[c].alias(c)
-                                         for c in (*cols, BUCKET) if c != self.key])
-        merged = materialize(merged.select(*cols, BUCKET))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(self.path))
+        A stream passes its batch number, so that a replay replaces the batch.
+        """
+        folders = self._folders()
+        if number is None:
+            number = max(folders.values(), default=-1) + 1
+        rows = self._winners(batch.where(F.col(self.key).isNotNull()).withColumn(_NUMBER, F.lit(number)))
+        rows.write.mode("overwrite").parquet(f"{self.path}/{BATCH}{number}")
+        if len(folders) >= self.compact_after:
+            last = max(number, *folders.values())
+            self.read().write.mode("overwrite").parquet(f"{self.path}/{MERGED}{last}")

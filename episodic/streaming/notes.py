@@ -29,7 +29,7 @@ from episodic.operators.joins import materialize
 from episodic.operators.rollup import project
 from episodic.plans.build import run_folder
 from episodic.plans.codes import cohort_intervals
-from episodic.plans.notes import NOTE_CONTENT_COLUMNS, note_candidates
+from episodic.plans.notes import NOTE_CONTENT_COLUMNS, note_candidates, own_admission_key, own_admissions
 from episodic.sources.keyed_table import KeyedTable
 from episodic.sources.tables import Tables, conform
 
@@ -43,15 +43,15 @@ class NoteMatcher:
         self.lists = materialize(candidate_lists(
             cand, ["subject_id"], "admittime", "dischtime", order=["admittime", "hadm_id"],
             payload=[], bucket_days=bucket_days))
-        self.own = materialize(cand.select("subject_id", F.col("hadm_id").alias("own_hadm_id"))
-                               .distinct().withColumn("_own_ok", F.lit(True)))
+        self.own = materialize(own_admissions(cand))
 
     def assign(self, notes: DataFrame) -> DataFrame:
         """Notes (stream or batch) that get an admission, as matched note content."""
         n = notes.withColumnRenamed("hadm_id", "own_hadm_id")
         timed = first_containing(n, self.lists, ["subject_id"], "charttime", "admittime",
                                  "dischtime", bucket_days=self.bucket_days, out="_hit")
-        both = timed.join(self.own, ["subject_id", "own_hadm_id"], "left")
+        both = timed.withColumn("_own_key", own_admission_key("own_hadm_id", "note_id")).join(
+            self.own, ["subject_id", "_own_key"], "left")
         assigned = F.coalesce(F.col("_hit")["hadm_id"],
                               F.when(F.col("_own_ok"), F.col("own_hadm_id")))
         return (both.withColumn("hadm_id", assigned).where(F.col("hadm_id").isNotNull())
@@ -137,8 +137,8 @@ def run_rollup_stream(notes_stream: DataFrame, matcher: NoteMatcher, table: Keye
         F.collect_set("note_type").alias("_types"),
         F.count(F.lit(1)).cast("int").alias("note_count"))
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(batch.select(*ROLLUP_STATE_COLUMNS))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch.select(*ROLLUP_STATE_COLUMNS), batch_id)
 
     q = (state.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

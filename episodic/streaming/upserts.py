@@ -34,15 +34,14 @@ UPSERT_NOTE_COLUMNS = ("note_id", "subject_id", "hadm_id", "note_type", "chartti
 class NoteUpsert:
     """Matched notes, one current row per ``note_id``."""
 
-    def __init__(self, spark: SparkSession, path: str, intervals: DataFrame,
-                 buckets: int = 64):
-        self.table = KeyedTable(spark, path, "note_id", buckets)
+    def __init__(self, spark: SparkSession, path: str, intervals: DataFrame):
+        st = parse_time_text("storetime")
+        self.table = KeyedTable(spark, path, "note_id", prefer=[st.isNull(), st, F.col("text")])
         self.intervals = intervals
 
-    def merge(self, notes_batch: DataFrame) -> None:
+    def merge(self, notes_batch: DataFrame, number: int | None = None) -> None:
         assigned = assign_notes(notes_batch, self.intervals).select(*UPSERT_NOTE_COLUMNS)
-        st = parse_time_text("storetime")
-        self.table.merge(assigned, prefer=[st.isNull(), st, F.col("text")])
+        self.table.merge(assigned, number)
 
     def read(self) -> DataFrame | None:
         return self.table.read()
@@ -51,21 +50,22 @@ class NoteUpsert:
 class AdmissionLabelUpsert:
     """Per-admission outcome labels kept current as admissions and stays arrive."""
 
-    def __init__(self, spark: SparkSession, root: str, patients: DataFrame, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, patients: DataFrame):
         root = root.rstrip("/")
         self.spark = spark
         self.patients = patients
-        self.admissions = KeyedTable(spark, f"{root}/admissions", "hadm_id", buckets)
-        self.stays = KeyedTable(spark, f"{root}/icustays", "stay_id", buckets)
-        self.labels = KeyedTable(spark, f"{root}/labels", "hadm_id", buckets)
+        self.admissions = KeyedTable(spark, f"{root}/admissions", "hadm_id")
+        self.stays = KeyedTable(spark, f"{root}/icustays", "stay_id")
+        self.labels = KeyedTable(spark, f"{root}/labels", "hadm_id")
 
-    def merge(self, admissions_batch: DataFrame | None, stays_batch: DataFrame | None) -> None:
+    def merge(self, admissions_batch: DataFrame | None, stays_batch: DataFrame | None,
+              number: int | None = None) -> None:
         touched = []
         if admissions_batch is not None:
-            self.admissions.merge(admissions_batch)
+            self.admissions.merge(admissions_batch, number)
             touched.append(admissions_batch.select("subject_id"))
         if stays_batch is not None:
-            self.stays.merge(stays_batch)
+            self.stays.merge(stays_batch, number)
             touched.append(stays_batch.select("subject_id"))
         adm = self.admissions.read()
         if adm is None:
@@ -83,7 +83,7 @@ class AdmissionLabelUpsert:
             stays = self.spark.createDataFrame(
                 [], "stay_id bigint, subject_id bigint, hadm_id bigint, intime timestamp_ntz")
         stays_t = stays.join(adm_t.select("hadm_id"), "hadm_id", "left_semi")
-        self.labels.merge(admission_labels(adm_t, self.patients, stays_t))
+        self.labels.merge(admission_labels(adm_t, self.patients, stays_t), number)
 
     def read(self) -> DataFrame | None:
         lab = self.labels.read()
@@ -96,13 +96,13 @@ def matched_note_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
                         ) -> DataFrame:
     """Merge the notes table into the keyed matched-note table and return it.
 
-    The table lives in a stable folder per input folder, so calling this again
-    replays the same batch and changes nothing.
+    The table lives in a stable folder per input folder, and the notes are its
+    batch 0, so calling this again replaces that batch.
     """
     t = Tables(spark, data_dir)
     root = out_dir or run_folder(spark, data_dir, "matched_note_upsert")
     up = NoteUpsert(spark, root, cohort_intervals(t))
-    up.merge(t.notes)
+    up.merge(t.notes, 0)
     out = up.read()
     return out.select(*UPSERT_NOTE_COLUMNS) if out is not None else spark.createDataFrame(
         [], ", ".join(f"{c} {t_}" for c, t_ in (
@@ -117,7 +117,7 @@ def admission_labels_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     t = Tables(spark, data_dir)
     root = out_dir or run_folder(spark, data_dir, "admission_labels_upsert")
     up = AdmissionLabelUpsert(spark, root, t.patients)
-    up.merge(t.admissions, t.icustays)
+    up.merge(t.admissions, t.icustays, 0)
     out = up.read()
     if out is None:  # no admission has ever arrived
         out = admission_labels(t.admissions.limit(0), t.patients, t.icustays).select(*ADMISSION_LABEL_COLUMNS)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from episodic.plans import codes, labels, notes, reference_sql
+from episodic.sources.keyed_table import KeyedTable
 from episodic.sources.tables import Tables
 from episodic.streaming import notes as note_streams
 from episodic.streaming import upserts
@@ -132,3 +133,24 @@ def test_label_upsert_of_no_admissions_is_empty(spark, odd_dir):
     spark.read.parquet(f"{odd_dir}/admissions.parquet").limit(0).write.parquet(f"{root}/admissions.parquet")
     got = upserts.admission_labels_upsert(spark, root, tempfile.mkdtemp(prefix="q-"))
     assert got.count() == 0 and "hadm_id" in got.columns
+
+
+def test_keyed_table_ignores_unfinished_batches_and_compacts(spark):
+    root = tempfile.mkdtemp(prefix="keyed-")
+    table = KeyedTable(spark, root, "k", compact_after=3)
+    assert table.read() is None
+    rows = lambda *x: spark.createDataFrame(list(x), "k long, v string")
+    now = lambda: {r["k"]: r["v"] for r in table.read().collect()}
+    table.merge(rows((1, "a"), (2, "a"), (None, "a")), 0)
+    first = os.path.getmtime(f"{root}/batch-0")
+    table.merge(rows((2, "b")), 1)
+    assert now() == {1: "a", 2: "b"} and os.path.getmtime(f"{root}/batch-0") == first
+    rows((1, "lost"), (3, "lost")).write.parquet(f"{root}/batch-2")
+    os.remove(f"{root}/batch-2/_SUCCESS")  # as if the merge had been stopped
+    assert now() == {1: "a", 2: "b"}
+    for _ in range(2):
+        table.merge(rows((3, "c")), 2)
+        assert now() == {1: "a", 2: "b", 3: "c"}
+    table.merge(rows((1, "d")))
+    assert now() == {1: "d", 2: "b", 3: "c"}
+    assert any(name.startswith("merged-") for name in os.listdir(root))

@@ -119,3 +119,18 @@ def test_first_per_group_nulls_last_and_ties(spark):
     got = first_per_group(df, ["hadm_id"], [F.col("intime").isNull(), F.col("intime"),
                                              F.col("stay_id")], ["stay_id"])
     assert sorted((r.hadm_id, r.stay_id) for r in got.collect()) == [(1, 10), (2, 4), (3, 9)]
+
+
+def test_nested_stays_leave_short_candidate_lists(spark):
+    # made-up patient: 3,000 stays inside one long one, and a later one that ends after it
+    day = dt.datetime(2150, 1, 3)
+    stays = [(1, 0, day, day + dt.timedelta(hours=90)), (1, 9999, day + dt.timedelta(hours=80), day + dt.timedelta(hours=95))]
+    stays += [(1, i, day + dt.timedelta(minutes=i), day + dt.timedelta(minutes=i + 60)) for i in range(1, 3001)]
+    iv = spark.createDataFrame(stays, "subject_id long, hadm_id long, admittime timestamp_ntz, dischtime timestamp_ntz")
+    lists = candidate_lists(iv, ["subject_id"], "admittime", "dischtime", order=["admittime", "hadm_id"], payload=[])
+    assert max(len(r["_candidates"]) for r in lists.collect()) == 2
+    times = [(1, day + dt.timedelta(hours=h)) for h in range(-2, 100, 3)]
+    events = spark.createDataFrame(times, "subject_id long, t timestamp_ntz")
+    for r in first_containing(events, lists, ["subject_id"], "t", "admittime", "dischtime").collect():
+        want = min(((s, h) for _, h, s, e in stays if s <= r["t"] <= e), default=None)
+        assert (r["_first"] and (r["_first"]["admittime"], r["_first"]["hadm_id"])) == want
