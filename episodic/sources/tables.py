@@ -163,6 +163,16 @@ def conform(df: DataFrame, name: str, lenient: bool = False) -> DataFrame:
     return df.select(cols)
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files (plain or gzip) with a header, every column as text."""
+    # nullValue NUL: unquoted empty fields read as null, quoted "" as ""
+    return (spark.read.option("header", True).option("multiLine", True)
+            .option("escape", '"').option("inferSchema", False)
+            .option("nullValue", "\u0000").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(path))
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                validate: bool = True) -> DataFrame:
     """Read one raw table and conform it to its declared schema.
@@ -177,13 +187,7 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
             return conform(spark.read.parquet(path), name, lenient=False)
         return spark.read.schema(ddl(name)).parquet(path)
     if fmt == "csv":
-        # nullValue NUL: unquoted empty fields read as null, quoted "" as ""
-        raw = (spark.read.option("header", True).option("multiLine", True)
-               .option("escape", '"').option("inferSchema", False)
-               .option("nullValue", "\u0000").option("emptyValue", "")
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .csv(path))
-        return conform(raw, name, lenient=True)
+        return conform(read_csv(spark, path), name, lenient=True)
     raise ValueError(f"unsupported format {fmt}")
 
 

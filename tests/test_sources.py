@@ -1,3 +1,4 @@
+import pytest
 import os
 import tempfile
 
@@ -74,3 +75,16 @@ def test_note_files_union_skips_missing_paths(spark, odd_dir):
                             "notes")
     assert both.count() == notes.count()
     assert read_text_tables(spark, [os.path.join(radiology, "absent")], "notes") is None
+
+
+def test_echo_assembly_keeps_studies_without_files_and_needs_its_columns(spark):
+    from episodic.sources.assemble import assemble_echo_files
+
+    studies = spark.createDataFrame(
+        [("1", "7", " 2150-01-02 ", None, None), ("1", "8", "x", "n", None)],
+        "subject_id string, study_id string, study_datetime string, note_id string, note_charttime string")
+    files = spark.createDataFrame([("7", "a"), ("7", "a"), ("9", "b")], "study_id string, dicom_filepath string")
+    rows = sorted((r["study_id"], r["study_datetime"], r["dicom_filepath"]) for r in assemble_echo_files(studies, files).collect())
+    assert rows == [(7, " 2150-01-02 ", "a"), (7, " 2150-01-02 ", "a"), (8, "x", None)]
+    with pytest.raises(ValueError, match="note_id"):
+        assemble_echo_files(studies.drop("note_id"), files)
