@@ -112,10 +112,11 @@ def fit_envelopes(vectors: DataFrame, keep: float = 0.75, steps: int = 4) -> Dat
     scaled so that the median distance is that of normal data.  Only sums and
     quantile sketches are shuffled, whatever a group's size.
     """
-    medians = vectors.groupBy("group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"c_{x}") for x in VECTOR])
+    # one row per group: stored, so that the planner knows the size and need not sort a large group for the join
+    medians = stored(vectors.groupBy("group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"c_{x}") for x in VECTOR]))
     away = sum(F.abs(F.col(x) - F.col(f"c_{x}")) for x in VECTOR)
     near = vectors.join(medians, "group").withColumn("away", away)
-    half = near.groupBy("group").agg(F.percentile_approx("away", 0.5, 1000).alias("half"))
+    half = stored(near.groupBy("group").agg(F.percentile_approx("away", 0.5, 1000).alias("half")))
     core = near.join(half, "group").where("away <= half").select("group", F.lit(1).alias("start"), *VECTOR)
     keys = ["group", "start"]
     fits = materialize(_factored(
