@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.llm.common import GAP, SPACES, let, null_safe, read_table, stored
-from episodic.operators.joins import materialize
 
 VECTOR = ["x0", "x1", "x2", "x3", "x4"]
 # Median of the chi-square distribution with len(VECTOR) degrees of freedom.
@@ -112,26 +111,26 @@ def fit_envelopes(vectors: DataFrame, keep: float = 0.75, steps: int = 4) -> Dat
     scaled so that the median distance is that of normal data.  Only sums and
     quantile sketches are shuffled, whatever a group's size.
     """
-    # one row per group: stored, so that the planner knows the size and need not sort a large group for the join
+    # tables of one or two rows per group are stored: the planner then knows their size and need not shuffle the vectors to join them
     medians = stored(vectors.groupBy("group").agg(*[F.percentile_approx(x, 0.5, 1000).alias(f"c_{x}") for x in VECTOR]))
     away = sum(F.abs(F.col(x) - F.col(f"c_{x}")) for x in VECTOR)
     near = vectors.join(medians, "group").withColumn("away", away)
     half = stored(near.groupBy("group").agg(F.percentile_approx("away", 0.5, 1000).alias("half")))
     core = near.join(half, "group").where("away <= half").select("group", F.lit(1).alias("start"), *VECTOR)
     keys = ["group", "start"]
-    fits = materialize(_factored(
+    fits = stored(_factored(
         vectors.select("group", F.lit(0).alias("start"), *VECTOR).unionByName(core).groupBy(*keys).agg(*_moments()), keys))
     for _ in range(steps):
         at = vectors.join(fits, "group").select(*keys, *VECTOR, _distance().alias("distance"))
-        reach = materialize(at.groupBy(*keys).agg(F.percentile_approx("distance", keep, 1000).alias("reach")))
-        fits = materialize(_factored(
+        reach = stored(at.groupBy(*keys).agg(F.percentile_approx("distance", keep, 1000).alias("reach")))
+        fits = stored(_factored(
             at.join(reach, keys).where("distance <= reach").groupBy(*keys).agg(*_moments()), keys))
     values = [c for c in fits.columns if c != "group"]
-    best = materialize(fits.groupBy("group").agg(F.min(F.struct("log_det", *[c for c in values if c != "log_det"])).alias("fit"))
+    best = stored(fits.groupBy("group").agg(F.min(F.struct("log_det", *[c for c in values if c != "log_det"])).alias("fit"))
                        .select("group", "fit.*"))
     spread = vectors.join(best, "group").groupBy("group").agg(
         (F.percentile_approx(_distance(), 0.5, 1000) / CHI2_MEDIAN).alias("scale"))
-    return materialize(best.join(spread, "group").withColumn("scale", F.greatest("scale", F.lit(1.0))))
+    return stored(best.join(spread, "group").withColumn("scale", F.greatest("scale", F.lit(1.0))))
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -164,7 +163,7 @@ def judge_documents(docs: DataFrame, cutoff: float = 30.0, least_rows: int = 200
         F.col("n") >= least_rows, F.to_json(F.struct("lang_key", "source_key"))).when(
         F.col("n_lang") >= least_rows, F.to_json(F.struct("lang_key"))).otherwise("{}").alias("group")))
     rows = rows.join(groups, ["lang_key", "source_key"], "left")
-    fits = stored(fit_envelopes(materialize(rows.where("not base_failed").select("group", *VECTOR))))
+    fits = fit_envelopes(stored(rows.where("not base_failed").select("group", *VECTOR)))
     far = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
     return rows.join(fits, "group", "left").select("doc.*", F.struct(
         "base_failed", far.alias("distance"),
