@@ -134,7 +134,9 @@ def link_embeddings(vectors: DataFrame, similarity: float = 0.93) -> DataFrame:
         nodes.withColumn("width", F.size("embedding")).join(blocks, ["label", "width"]).select("*", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("label", "width", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                (F.col("own") > F.col("other")).alias("second"), "node", "weight", "embedding"))
+                (F.col("own") > F.col("other")).alias("second"), "node", "weight", "embedding")
+        # the join above may leave all pairs of blocks of a label in one partition
+        .repartition("label", "width", "i", "j"))
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("node", ignore_index=True)
