@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ PATTERNS = [
 # What a random key may consist of; longer runs of it are scored by the models.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# Characters of the kinds of random keys that the models look for; the fixed patterns find lower-case hex.
+KEY_LETTERS = [ALPHABET, "0123456789ABCDEF"]
 KINDS = [p[0] for p in PATTERNS] + ["random"]
 
 
@@ -54,32 +57,34 @@ def _candidates(text: Column, spans: Column) -> Column:
         spans, lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
 
 
-def train_models(docs: DataFrame) -> list[float]:
-    """Log-likelihood ratio, random string against identifier, of each character pair.
-
-    Labelled samples come from the corpus itself: values that the fixed
-    patterns find are random strings, other long runs of key characters are
-    ordinary identifiers and words.  Both first-order models add one half to
-    every pair's count.  The list holds ``len(ALPHABET) ** 2`` numbers whatever
-    the corpus size.
-    """
+def _ordinary_words(docs: DataFrame) -> DataFrame:
+    """Runs of key characters outside the fixed patterns: ``word``, ``n``."""
     text = F.coalesce("text", F.lit(""))
-    spans = docs.select(text.alias("text")).select("text", pattern_spans(F.col("text")).alias("spans"))
-    strings = spans.select(F.explode(F.concat("spans", _candidates(F.col("text"), F.col("spans")))).alias("s")).select(
-        (F.col("s.kind") < len(PATTERNS)).cast("int").alias("secret"), F.col("s.value").alias("value"))
-    pairs = strings.where(F.length("value") > 1).select("secret", F.explode(F.expr(
-        "transform(sequence(1, length(value) - 1), i -> substring(value, i, 2))")).alias("pair"))
-    counts = {(r["secret"], r["pair"]): r["n"] for r in pairs.where(F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}\z"))
-              .groupBy("secret", "pair").agg(F.count("*").alias("n")).collect()}  # at most two per pair of ALPHABET
-    from math import log
+    size = lambda s: s["end"] - s["start"]
+    plain = F.aggregate(pattern_spans(text), text, lambda t, s: F.overlay(t, F.repeat(F.lit(" "), size(s)), s["start"] + 1, size(s)))
+    return (docs.select(F.explode(F.split(plain, r"[^A-Za-z0-9+/_=-]+")).alias("word")).where(F.length("word") > 1)
+            .groupBy("word").agg(F.count("*").alias("n")))
 
+
+def train_models(docs: DataFrame) -> list[float]:
+    """Log-likelihood ratio, random string against ordinary text, of each character pair.
+
+    Both models are first-order.  In a random key any character of its kind
+    follows any other equally often, and the kinds in ``KEY_LETTERS`` are equally
+    likely; values found in a corpus would not show that, as they may all be of
+    one kind, such as lower-case hex.  The model of ordinary text counts
+    the pairs in all words of the corpus outside the fixed patterns, plus one
+    half each.  The list holds ``len(ALPHABET) ** 2`` numbers whatever the corpus
+    size.
+    """
+    pairs = _ordinary_words(docs).select("n", F.explode(F.expr(
+        "transform(sequence(1, length(word) - 1), i -> substring(word, i, 2))")).alias("pair"))
+    counts = {r["pair"]: r["n"] for r in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect()}  # at most one per pair of ALPHABET
     ratios = []
     for a in ALPHABET:
-        logs = []
-        for secret in (1, 0):
-            row = [counts.get((secret, a + b), 0) + 0.5 for b in ALPHABET]
-            logs.append([log(x / sum(row)) for x in row])
-        ratios += [p - q for p, q in zip(*logs)]
+        row = [counts.get(a + b, 0) + 0.5 for b in ALPHABET]
+        kinds = [k for k in KEY_LETTERS if a in k]
+        ratios += [math.log(sum((b in k) / len(k) for k in kinds) / len(kinds) * sum(row) / x) for b, x in zip(ALPHABET, row)]
     return ratios
 
 
