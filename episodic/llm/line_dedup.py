@@ -5,23 +5,86 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.llm.common import SPACES, read_table
+from episodic.llm.common import read_table, stored
 from episodic.operators.joins import materialize
 
-# A line ends at a line feed or after a sentence mark and a space: prose puts
-# whole paragraphs on one physical line, and copied passages start inside them.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+# One word in so many ends a line.
+WORDS_PER_END = 6
+# Texts are split in pieces of about so many bytes.
+PIECE = 1 << 22
 KEY = ["doc_id", "text_hash"]
 _ODD = 0x9E3779B97F4A7C15  # an odd multiplier: it has an inverse modulo 2 ** 64
 
 
-def split_lines(text: Column) -> Column:
-    """Lines with their separators, so that joining them gives the text back."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_END)
+class Lines:
+    """The lines of several texts, with their separators, in the order of the texts.
+
+    A line ends at a line feed, after a sentence mark and a space, and after
+    words chosen by their hash.  Prose puts whole paragraphs on one physical
+    line, and copied passages start and end inside long sentences; chosen words
+    keep lines short there, and cut every copy of a passage alike.
+
+    ``raw`` holds the bytes of all texts, each with a space as end mark;
+    ``bounds`` their places in it, ``first`` the number of each text's first
+    line, ``sizes`` the bytes, ``words`` the words and ``hashes`` the content
+    hash, without outer white space, of every line.
+    """
+
+    def __init__(self, texts: pa.Array):
+        wide = pa.large_string()
+        data = pc.binary_join_element_wise(texts.cast(wide), pa.scalar("", wide), pa.scalar(" ", wide)).cast(pa.large_binary())
+        bounds = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
+        self.raw = raw = np.frombuffer(data.buffers()[2], np.uint8)[bounds[0]:bounds[-1]]
+        self.bounds = bounds = bounds - bounds[0]
+        space = (raw == 32) | ((raw >= 9) & (raw <= 13))
+        after_space = np.concatenate([[True], space[:-1]])
+        starts, stops = np.flatnonzero(~space & after_space), np.flatnonzero(space & ~after_space)
+        with np.errstate(over="ignore"):
+            powers = np.cumprod(np.full(len(raw), _ODD, np.uint64))
+            inverse = np.cumprod(np.full(len(raw), pow(_ODD, -1, 1 << 64), np.uint64))
+            sums = np.concatenate([[np.uint64(0)], np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers)])
+
+            def content(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                h = (sums[b] - sums[a]) * inverse[a]
+                for _ in range(2):
+                    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+                return h ^ (h >> np.uint64(32))
+
+            end = raw == 10
+            end[1:] |= (raw[1:] == 32) & ((raw[:-1] == 46) | (raw[:-1] == 33) | (raw[:-1] == 63))
+            end[stops[content(starts, stops) % np.uint64(WORDS_PER_END) == 0]] = True
+            end[bounds[1:] - 1] = True
+            ends = np.flatnonzero(end) + 1
+            begins = np.concatenate([[0], ends[:-1]])
+            upto = np.searchsorted(starts, ends)
+            self.words = np.diff(upto, prepend=0)
+            some = self.words > 0
+            # lines without words come last, so they never stand for a run
+            self.hashes = np.full(len(ends), np.iinfo(np.int64).max)
+            self.hashes[some] = content(starts[(upto - self.words)[some]], stops[upto[some] - 1]).view(np.int64)
+        self.sizes = ends - begins
+        self.first = np.searchsorted(begins, bounds)
+
+    def without(self, gone: np.ndarray) -> pa.Array:
+        """The texts without the lines where ``gone`` holds."""
+        keep = np.repeat(~gone, self.sizes)
+        keep[self.bounds[1:] - 1] = False
+        bounds = np.concatenate([[0], np.cumsum(keep)])[self.bounds]
+        return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, [
+            None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(self.raw[keep])])
+
+
+def _pieces(texts: pa.Array) -> Iterator[slice]:
+    """Neighbouring texts of about ``PIECE`` bytes together."""
+    upto = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(upto // PIECE)) + 1), len(texts)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 def line_windows(hashes: np.ndarray, words: np.ndarray, docs: np.ndarray, least: int):
@@ -73,20 +136,27 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     runs to both sides, and every occurrence but the first (by ``doc_id``, then
     position) is deleted.  Repeats within a document count as well.
 
-    Copied passages often start and end inside a sentence.  With sentences as
-    lines, a passage is therefore found from about ``least_words`` words plus one
-    sentence at either end; words of those two sentences stay.
+    Copied passages often start and end inside a line (see :class:`Lines`).  A
+    passage is therefore found from about ``least_words`` words plus a part of a
+    line at either end; the words of those two parts stay.
 
     Null texts stay null, empty texts stay empty, and a text that repeats others
     as a whole becomes empty.  Rows equal in id and text count as one document
     and get the same result.  An existing column ``lines_cut`` is replaced.
     """
-    plain = F.transform(split_lines(F.col("text")), lambda x: F.btrim(x, F.lit(SPACES)))
-    lines = materialize(
-        docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), plain.alias("lines"))
-        .select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), "text_hash", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"),
-                F.transform("lines", lambda x: F.when(x == "", 0).otherwise(
-                    F.length(x) - F.length(F.replace(x, F.lit(" "))) + 1)).alias("words")))
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for piece in _pieces(whole.column("text")):
+                batch = whole.slice(piece.start, piece.stop - piece.start)
+                found = Lines(batch.column("text"))
+                first = pa.array(found.first, pa.int32())
+                yield pa.RecordBatch.from_arrays([
+                    batch.column("doc_id"), batch.column("text_hash"), pa.ListArray.from_arrays(first, pa.array(found.hashes)),
+                    pa.ListArray.from_arrays(first, pa.array(found.words, pa.int32()))], [*KEY, "hashes", "words"])
+
+    lines = stored(
+        docs.where("text is not null").select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+        .mapInArrow(split, "doc_id long, text_hash long, hashes array<long>, words array<int>"))
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +166,7 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(hashes[chosen])], [*KEY, "print"])
 
-    prints = materialize(lines.mapInArrow(fingerprints, "doc_id long, text_hash long, print long"))
+    prints = stored(lines.mapInArrow(fingerprints, "doc_id long, text_hash long, print long"))
     shared = materialize(prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"))
     wanted = materialize(prints.join(shared, "print").groupBy(*KEY).agg(F.collect_set("print").alias("prints")))
 
@@ -112,9 +182,11 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
                 batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(content),
                 pa.array((a - start).astype(np.int32)), pa.array((b - start).astype(np.int32))], [*KEY, "run", "a", "b"])
 
-    found = materialize(lines.join(wanted, KEY).mapInArrow(runs, "doc_id long, text_hash long, run long, a int, b int").distinct())
+    found = stored(lines.join(wanted, KEY).mapInArrow(runs, "doc_id long, text_hash long, run long, a int, b int"))
     place = F.struct(*KEY, "a")
-    firsts = materialize(found.groupBy("run").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    # two places, not two rows: repeated documents give the same places
+    firsts = materialize(found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
+                         .select("run", "first"))
     cuts = materialize(
         found.join(firsts, "run").where(place != F.col("first"))
         .groupBy(*KEY).agg(F.collect_set(F.struct("a", "b")).alias("runs")))
@@ -133,17 +205,19 @@ def _cut(docs: DataFrame, cuts: DataFrame) -> DataFrame:
         np.add.at(steps, runs[:, 1] + 1, -1)
         return np.cumsum(steps[:-1]) > 0
 
-    @F.pandas_udf("array<boolean>")
-    def gone(sizes, runs):
-        return sizes.to_frame("n").assign(r=runs).apply(
-            lambda x: covered(x["n"], np.array([(r["a"], r["b"]) for r in x["r"]])), axis=1)
+    @F.pandas_udf("left string, lines_cut int")
+    def shorter(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
+        plain, parts = pa.array(texts, pa.large_string()), []
+        for piece in _pieces(plain):
+            found = Lines(plain[piece])
+            gone = np.concatenate([covered(n, np.array([(r["a"], r["b"]) for r in x])) for n, x in zip(np.diff(found.first), runs.iloc[piece])])
+            parts.append(pd.DataFrame({"left": found.without(gone).to_pandas(), "lines_cut": np.add.reduceat(gone.astype(np.int32), found.first[:-1])}))
+        return pd.concat(parts, ignore_index=True)
 
     text = F.col("doc.text")
     marked = rows.join(cuts, KEY, "left")
     same = marked.where("runs is null").select("doc", text.alias("left"), F.lit(0).alias("lines_cut"))
-    less = marked.where("runs is not null").withColumn("gone", gone(F.size(split_lines(text)), "runs")).select(
-        "doc", F.array_join(F.filter(split_lines(text), lambda x, i: ~F.get("gone", i)), "").alias("left"),
-        F.size(F.filter("gone", lambda x: x)).alias("lines_cut"))
+    less = marked.where("runs is not null").select("doc", shorter(text, "runs").alias("new")).select("doc", "new.left", "new.lines_cut")
     return same.unionByName(less).select(*[F.col("left").alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in rest], "lines_cut")
 
 
