@@ -146,7 +146,8 @@ def judge_documents(docs: DataFrame, cutoff: float = 30.0, least_rows: int = 200
     50 words, or if over half of its words repeat in runs of three.  The others
     are compared with their language and source: a squared robust distance over
     ``cutoff`` rejects.  Groups with fewer than ``least_rows`` such documents are
-    judged together by language, and languages with fewer all together.
+    compared with their whole language, and languages with fewer with all
+    documents, so that a few rows are never their own measure.
 
     Null and empty texts fail the base rules.  Null languages and sources are
     groups of their own.  Repeated rows get equal verdicts.  An empty table gives
@@ -156,14 +157,18 @@ def judge_documents(docs: DataFrame, cutoff: float = 30.0, least_rows: int = 200
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), null_safe("lang").alias("lang_key"),
                        null_safe("source").alias("source_key"), ((n < 50) | (100 * repeats > 50 * n)).alias("base_failed"),
                        *[x.alias(name) for name, x in zip(VECTOR, _vector(F.col("stats")))])
-    sizes = rows.where("not base_failed").groupBy("lang_key", "source_key").agg(F.count("*").alias("n"))
-    langs = sizes.groupBy("lang_key").agg(F.sum("n").alias("n_lang"))
-    # both small tables are stored, so the planner knows their size and may broadcast them
-    groups = stored(sizes.join(langs, "lang_key").select("lang_key", "source_key", F.when(
-        F.col("n") >= least_rows, F.to_json(F.struct("lang_key", "source_key"))).when(
-        F.col("n_lang") >= least_rows, F.to_json(F.struct("lang_key"))).otherwise("{}").alias("group")))
+    # the small tables are stored, so the planner knows their size and may broadcast them
+    sizes = stored(rows.where("not base_failed").groupBy("lang_key", "source_key").agg(F.count("*").alias("n")))
+    langs = sizes.groupBy("lang_key").agg(F.sum("n").alias("n_lang"), (F.min("n") < least_rows).alias("small_source"))
+    small_lang = langs.agg((F.min("n_lang") < least_rows).alias("small_lang"))
+    own, lang, every = F.to_json(F.struct("lang_key", "source_key")), F.to_json(F.struct("lang_key")), F.lit("{}")
+    large, large_lang = F.col("n") >= least_rows, F.col("n_lang") >= least_rows
+    groups = stored(sizes.join(langs, "lang_key").crossJoin(small_lang).select(
+        "lang_key", "source_key", F.when(large, own).when(large_lang, lang).otherwise(every).alias("group"),
+        F.array_compact(F.array(F.when(large, own), F.when(large_lang & F.col("small_source"), lang), F.when(F.col("small_lang"), every)))
+        .alias("measures")))
     rows = rows.join(groups, ["lang_key", "source_key"], "left")
-    fits = fit_envelopes(stored(rows.where("not base_failed").select("group", *VECTOR)))
+    fits = fit_envelopes(stored(rows.where("not base_failed").select(F.explode("measures").alias("group"), *VECTOR)))
     far = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
     return rows.join(fits, "group", "left").select("doc.*", F.struct(
         "base_failed", far.alias("distance"),
