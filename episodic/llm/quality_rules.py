@@ -26,7 +26,8 @@ def text_statistics(text: Column) -> Column:
     make room for its position, the numbers are sorted, and equal neighbours
     are repeats.  Null texts count as empty.
     """
-    trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))
+    whole = F.coalesce(text, F.lit(""))
+    trimmed = F.btrim(whole, F.lit(SPACES))
     shift = lambda x, bits: F.call_function("shiftleft", x, bits)
     hash_of = lambda x, bits: F.call_function("shiftright", x, bits)
 
@@ -48,7 +49,7 @@ def text_statistics(text: Column) -> Column:
             F.when(n > 3, let(F.length(F.bin(n)), lambda bits: repeated(words, n, bits))).otherwise(0)
             .cast("long").alias("n_repeat_words")))
 
-    lines = F.filter(F.split(trimmed, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
+    lines = F.filter(F.split(whole, "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != "")
     return F.struct(
         let(F.split(trimmed, GAP), of_words).alias("words"),
         F.regexp_count(trimmed, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
