@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,3 +97,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return left.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
     # ends of hooks are nodes too
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+
+
+def text_pieces(texts: pa.Array, size: int = 1 << 22) -> Iterator[slice]:
+    """Neighbouring texts of about ``size`` bytes together, so that memory follows bytes, not rows."""
+    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = [0, *(np.flatnonzero(np.diff(upto // size)) + 1), len(texts)]
+    return (slice(int(a), int(b)) for a, b in zip(cuts, cuts[1:]) if a < b)
