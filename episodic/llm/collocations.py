@@ -15,7 +15,7 @@ from episodic.llm.common import read_table, stored, text_pieces
 
 _ODD = 0x9E3779B97F4A7C15  # an odd multiplier: it has an inverse modulo 2 ** 64
 # N-grams whose fingerprints a task sums up before it sends them on.
-GRAMS_AT_HAND = 1 << 23
+GRAMS_AT_HAND = 1 << 22
 # Bits of the table that marks frequent fingerprints: 8 MB, whatever the corpus holds.
 MARK_BITS = 26
 
@@ -159,11 +159,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
         return pc.equal(a, b).to_numpy(zero_copy_only=False)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        held, rows, kept = [], 0, 0
 
-        def summed() -> Iterator[pa.RecordBatch]:
+        def summed() -> pa.Table:
             total = pa.concat_tables(held).group_by(["lang", "phrase", "size"]).aggregate([("f", "sum")])
-            return total.rename_columns(schema.names).combine_chunks().to_batches(max_chunksize=100_000)
+            return total.rename_columns(schema.names).combine_chunks()
 
         for grams, seeds, names in _grams(batches, longest):
             every = np.bincount(grams.group, minlength=len(names))
@@ -180,11 +180,14 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
                     pa.array(names, pa.string()).take(pa.array(grams.group[at[chosen]])), texts.take(pa.array(chosen)).cast(pa.string()),
                     np.full(len(chosen), size, np.int32), np.concatenate([times, np.ones(int(other.sum()), np.int64)])], schema=schema))
                 rows += len(chosen)
-            if rows > GRAMS_AT_HAND // 8:
-                yield from summed()
-                held, rows = [], 0
+            if rows > max(2 * kept, GRAMS_AT_HAND // 4):
+                held = [summed()]
+                rows = kept = held[0].num_rows
+                if kept > GRAMS_AT_HAND:
+                    yield from held[0].to_batches(max_chunksize=100_000)
+                    held, rows, kept = [], 0, 0
         if held:
-            yield from summed()
+            yield from summed().to_batches(max_chunksize=100_000)
 
     return docs.mapInArrow(read, "lang string, phrase string, size int, f long").groupBy("lang", "phrase", "size").agg(
         F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
