@@ -109,3 +109,30 @@ def overlapping_pairs(intervals: DataFrame, on: Sequence[str], ident: str, start
     return pairs.select(*on, ident, other, ostart.alias("overlap_start"),
                         oend.alias("overlap_end"))
 
+
+def chain_starts(intervals: DataFrame, by: Sequence[str], start: str, end: str,
+                 bucket_days: int = 30, out: str = "chain_start") -> DataFrame:
+    """Add ``out``: where the chain of overlapping or touching intervals begins that each one belongs to.
+
+    In the order of starts, an interval begins a chain if it starts after every
+    earlier one has ended.  A plain running maximum per key would put all of a
+    patient's stays into one task, so it runs per (key, time bucket) and takes the
+    maximum of all earlier buckets from a table with one row for each.  ``start``
+    and ``end`` must be known, and ``end`` not before ``start``.
+    """
+    b = "_chain_bucket"
+
+    def with_earlier(df: DataFrame, value: str, name: str) -> DataFrame:
+        """``name``: the largest ``value`` of all earlier buckets of the key."""
+        w = Window.partitionBy(*by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+        tops = df.groupBy(*by, b).agg(F.max(value).alias("_top"))
+        return df.join(tops.select(*by, b, F.max("_top").over(w).alias(name)), [*by, b])
+
+    within = Window.partitionBy(*by, b).orderBy(start)
+    d = with_earlier(intervals.withColumn(b, time_bucket(start, bucket_days)), end, "_reached")
+    reached = F.greatest("_reached", F.max(end).over(within.rowsBetween(Window.unboundedPreceding, -1)))
+    d = d.withColumn("_first", F.when(reached.isNull() | (F.col(start) > reached), F.col(start)))
+    d = with_earlier(d, "_first", "_open")
+    # of intervals with one start only one may be marked, so all of them look at each other
+    last = F.max("_first").over(within.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return d.select(*intervals.columns, F.coalesce(last, "_open").alias(out))

@@ -8,6 +8,7 @@ over the raw tables registered as views under their names; the tests compare
 the two.
 """
 
+import re
 from importlib import resources
 
 # Queries whose result must equal that of another query, by design: the stream
@@ -21,19 +22,19 @@ SAME_RESULT_AS = {
 
 
 def reference_sql(query: str) -> str | None:
-    """The DuckDB reference SQL of a query, or None when it has none."""
+    """The DuckDB reference SQL of a query, or None when it has none.
+
+    ``{{other_query}}`` in a text stands for the rows of that query's SQL.
+    """
     name = SAME_RESULT_AS.get(query, query)
     f = resources.files(__name__).joinpath(f"{name}.sql")
-    return f.read_text(encoding="utf-8") if f.is_file() else None
+    if not f.is_file():
+        return None
+    return re.sub(r"\{\{(\w+)\}\}", lambda m: f"({reference_sql(m[1])})", f.read_text(encoding="utf-8"))
 
 
 def reference_sql_all() -> dict[str, str]:
     """Every reference SQL text shipped with the jobs, by query name."""
-    out = {}
-    for f in resources.files(__name__).iterdir():
-        if f.name.endswith(".sql"):
-            out[f.name[:-4]] = f.read_text(encoding="utf-8")
-    for query, same in SAME_RESULT_AS.items():
-        if same in out:
-            out[query] = out[same]
-    return dict(sorted(out.items()))
+    names = [f.name[:-4] for f in resources.files(__name__).iterdir() if f.name.endswith(".sql")]
+    return {q: reference_sql(q) for q in sorted([*names, *SAME_RESULT_AS])
+            if reference_sql(q) is not None}

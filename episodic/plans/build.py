@@ -13,10 +13,6 @@ An empty cohort gives empty tables with their full schemas and zero counts.
 
 from __future__ import annotations
 
-import hashlib
-import os
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from episodic.plans import cxr, ecg, echo, notes
@@ -25,7 +21,7 @@ from episodic.plans.labels import (DIAGNOSIS_COLUMNS, LABEL_COLUMNS, admission_l
                                    diagnosis_details, titled_diagnoses)
 from episodic.plans.multimodal import (STAGES, cohort_with, stage_from_all, stage_stats,
                                        training_details, training_labels, union_all)
-from episodic.session import shared_dir
+from episodic.sources.output import TableWriter, run_folder
 from episodic.sources.tables import Tables
 
 OUTPUT_TABLES = (
@@ -37,25 +33,6 @@ OUTPUT_TABLES = (
 )
 
 
-class TableWriter:
-    """Writes tables below one folder and reads them back."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        """Overwrite table ``name`` with ``df`` and return the written table."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
-
-    def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
-
-
 def build_dataset(tables: Tables, out_dir: str) -> DataFrame:
     """Build and write all output tables; return (output_name, records, admissions, subjects)."""
     spark = tables.spark
@@ -106,18 +83,6 @@ def build_dataset(tables: Tables, out_dir: str) -> DataFrame:
         "stage", "output_name")
 
 
-def run_folder(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """A stable output folder for one input folder below the session's shared folder.
-
-    Stable, so that a rerun over the same input replaces its earlier outputs.
-    A URI such as ``s3a://bucket/raw`` is taken as it is; only a plain local
-    path depends on the working directory.
-    """
-    place = data_dir if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", data_dir) else os.path.abspath(data_dir)
-    key = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
-    return shared_dir(spark, purpose, key)
-
-
 def cohort_build_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build every output table from the raw tables and report the size of each."""
     out = out_dir or run_folder(spark, data_dir, "cohort_build")

@@ -18,6 +18,7 @@ from episodic.operators.classify import classify_codes, expand_range_rules
 from episodic.operators.joins import bounded_broadcast, materialize
 from episodic.plans.labels import (DIAGNOSIS_DETAIL_COLUMNS, LABEL_COLUMNS, admission_labels,
                                    titled_diagnoses)
+from episodic.sources.output import job_tables
 from episodic.sources.tables import Tables
 
 CATEGORY_COLUMNS = ("cvd_coarse_category", "cvd_fine_category")
@@ -125,8 +126,8 @@ def code_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cardiovascular_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled diagnoses whose code falls in a coarse cardiovascular category."""
-    return build_cohort(Tables(spark, data_dir))
+    """Write the labelled diagnoses whose code falls in a coarse cardiovascular category."""
+    return job_tables(spark, data_dir, "cohort").save("cardiovascular_cohort", build_cohort(Tables(spark, data_dir)))
 
 
 def cohort_admission_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from episodic.functions.timeparse import dicom_timestamp
 from episodic.operators.intervals import DEFAULT_BUCKET_DAYS, interval_join
 from episodic.operators.rollup import RollupSpec, distinct_sorted, project, sorted_rows
 from episodic.plans.codes import cohort_intervals
+from episodic.sources.output import job_tables
 from episodic.sources.tables import CXR_FINDINGS, Tables
 
 MATCH_COLUMNS = ("subject_id", "hadm_id", "study_id", "dicom_id", "cxr_time")
@@ -118,8 +119,8 @@ def cxr_admission_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_cxr_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched X-ray images with view, image path and findings."""
-    return image_table(matched_images(Tables(spark, data_dir)))
+    """Write the matched X-ray images with view, image path and findings."""
+    return job_tables(spark, data_dir, "cxr").save("matched_cxr_images", image_table(matched_images(Tables(spark, data_dir))))
 
 
 def report_text_attach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,9 +130,9 @@ def report_text_attach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_cxr_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report texts of X-ray studies matched to cohort admissions."""
+    """Write the report texts of X-ray studies matched to cohort admissions."""
     t = Tables(spark, data_dir)
-    return report_table(matched_images(t), t.report_files)
+    return job_tables(spark, data_dir, "cxr").save("matched_cxr_reports", report_table(matched_images(t), t.report_files))
 
 
 def cxr_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from episodic.operators.intervals import DEFAULT_BUCKET_DAYS, interval_join
 from episodic.operators.rollup import RollupSpec, distinct_sorted, project, sorted_rows
 from episodic.plans.codes import cohort_intervals
 from episodic.plans.notes import matched_notes, text_by_note_id
+from episodic.sources.output import job_tables
 from episodic.sources.tables import ECG_MEASUREMENTS, ECG_REPORTS, Tables
 
 MEASUREMENT_COLUMNS = ("subject_id", "study_id", "cart_id", "ecg_time", *ECG_REPORTS,
@@ -131,13 +132,13 @@ def ecg_admission_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_ecg_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measurements and statements of matched ECGs, fanned out by note links."""
-    return measurement_table(linked_ecgs(Tables(spark, data_dir)))
+    """Write the measurements and statements of matched ECGs, fanned out by note links."""
+    return job_tables(spark, data_dir, "ecg").save("matched_ecg_measurements", measurement_table(linked_ecgs(Tables(spark, data_dir))))
 
 
 def matched_ecg_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched ECGs with waveform path, linked note and its text."""
-    return ecg_details(Tables(spark, data_dir))
+    """Write the matched ECGs with waveform path, linked note and its text."""
+    return job_tables(spark, data_dir, "ecg").save("matched_ecg_details", ecg_details(Tables(spark, data_dir)))
 
 
 def ecg_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

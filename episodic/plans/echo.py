@@ -18,6 +18,7 @@ from episodic.operators.intervals import DEFAULT_BUCKET_DAYS, interval_join
 from episodic.operators.rollup import RollupSpec, distinct_sorted, project, sorted_rows
 from episodic.plans.codes import cohort_intervals
 from episodic.plans.notes import matched_notes, text_by_note_id
+from episodic.sources.output import job_tables
 from episodic.sources.tables import Tables
 
 DETAIL_COLUMNS = ("subject_id", "hadm_id", "study_id", "echo_time", "note_id", "note_charttime",
@@ -105,8 +106,8 @@ def echo_admission_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_echo_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched echo files with the study's note and its text."""
-    return echo_details(Tables(spark, data_dir))
+    """Write the matched echo files with the study's note and its text."""
+    return job_tables(spark, data_dir, "echo").save("matched_echo_details", echo_details(Tables(spark, data_dir)))
 
 
 def echo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType, TimestampNTZType
 
-from episodic.plans.build import run_folder
-from episodic.plans.multimodal import _stage, training_details, training_labels
+from episodic.plans.multimodal import all_modalities, training_details, training_labels
+from episodic.sources.output import job_tables, run_folder
 
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
@@ -92,7 +92,7 @@ def schema_ddl(df: DataFrame) -> str:
 def training_labels_csv_export(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Export the final labels table as gzip CSV and return it read back."""
-    labels = training_labels(_stage(spark, data_dir, "cohort_with_all_modalities"))
+    labels = training_labels(all_modalities(spark, data_dir, job_tables(spark, data_dir, "exports")))
     path = out_dir or run_folder(spark, data_dir, "exports") + "/training_labels_csv"
     write_csv(labels, path)
     return read_csv(spark, path, schema_ddl(labels))
@@ -100,7 +100,7 @@ def training_labels_csv_export(spark: SparkSession, data_dir: str,
 
 def legacy_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the final details table in the legacy CSV text layout and return it read back."""
-    details = legacy_text(training_details(_stage(spark, data_dir, "cohort_with_all_modalities")))
+    details = legacy_text(training_details(all_modalities(spark, data_dir, job_tables(spark, data_dir, "exports"))))
     path = out_dir or run_folder(spark, data_dir, "exports") + "/legacy_details_csv"
     write_csv(details, path)
     return read_csv(spark, path, schema_ddl(details))

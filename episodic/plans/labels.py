@@ -20,6 +20,7 @@ from episodic.functions.timeparse import date_to_midnight
 from episodic.operators.joins import attach_by_key
 from episodic.operators.sequence import (NULL_TIME_BUCKET, first_per_group, next_in_sequence,
                                          time_bucket)
+from episodic.sources.output import job_tables
 from episodic.sources.tables import Tables
 
 HORIZON_DAYS = 30
@@ -183,12 +184,15 @@ def diagnosis_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_label_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnosis-grain labels with every time anchor of the admission."""
+    """Write the diagnosis-grain labels with every time anchor of the admission."""
     t = Tables(spark, data_dir)
     labels = admission_labels(t.admissions, t.patients, t.icustays)
-    return diagnosis_details(titled_diagnoses(t.diagnoses, t.icd_titles), labels)
+    return job_tables(spark, data_dir, "diagnosis_labels").save(
+        "diagnosis_label_details", diagnosis_details(titled_diagnoses(t.diagnoses, t.icd_titles), labels))
 
 
 def diagnosis_outcome_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnosis-grain table of the four outcome labels with code and title."""
-    return diagnosis_label_details(spark, data_dir).select(*DIAGNOSIS_COLUMNS, *LABEL_COLUMNS)
+    """Write the diagnosis-grain tables: the four labels with code and title, and the details."""
+    details = diagnosis_label_details(spark, data_dir)
+    return job_tables(spark, data_dir, "diagnosis_labels").save(
+        "diagnosis_outcome_labels", details.select(*DIAGNOSIS_COLUMNS, *LABEL_COLUMNS))

@@ -19,6 +19,7 @@ from episodic.plans import cxr, ecg, echo, notes
 from episodic.plans.codes import (CATEGORY_COLUMNS, COHORT_COLUMNS, admission_intervals,
                                   build_cohort, code_category_table, cohort_from_details)
 from episodic.plans.labels import DIAGNOSIS_COLUMNS, LABEL_COLUMNS
+from episodic.sources.output import TableWriter, job_tables
 from episodic.sources.tables import Tables
 
 MODALITY_FLAGS = ("has_note", "has_cxr", "has_ecg", "has_echo")
@@ -56,9 +57,12 @@ class ModalityTables:
     rollups: dict[str, DataFrame]
 
 
-def match_modalities(tables: Tables, intervals: DataFrame) -> ModalityTables:
-    """Match all four modalities to the cohort intervals and roll them up."""
-    matched = notes.note_content(notes.assign_notes(tables.notes, intervals))
+def match_modalities(tables: Tables, intervals: DataFrame, out: TableWriter) -> ModalityTables:
+    """Match all four modalities to the cohort intervals and roll them up.
+
+    The matched notes are written, since ECG and echo rows look up texts in them.
+    """
+    matched = out.save("matched_note_content", notes.note_content(notes.assign_notes(tables.notes, intervals)))
     texts = notes.text_by_note_id(matched)
     images = cxr.match_images(tables.cxr_images, intervals)
     ecg_rows = ecg.detail_table(ecg.with_links(ecg.match_ecgs(tables.ecg_records, intervals),
@@ -117,10 +121,16 @@ def training_details(all_modalities: DataFrame) -> DataFrame:
     return kept.select(*[c for c in cols if c in kept.columns])
 
 
-def multimodal_frames(tables: Tables) -> tuple[DataFrame, ModalityTables]:
-    """The cohort and the matched modalities, from the raw tables."""
-    cohort = build_cohort(tables)
-    return cohort, match_modalities(tables, admission_intervals(cohort))
+def written_cohort(tables: Tables, out: TableWriter) -> tuple[DataFrame, DataFrame]:
+    """The cohort and its admission intervals, computed once and read back for every use."""
+    cohort = out.save("cardiovascular_cohort", build_cohort(tables))
+    return cohort, out.save("cohort_intervals", admission_intervals(cohort))
+
+
+def multimodal_frames(tables: Tables, out: TableWriter) -> tuple[DataFrame, ModalityTables]:
+    """The written cohort and the matched modalities, from the raw tables."""
+    cohort, intervals = written_cohort(tables, out)
+    return cohort, match_modalities(tables, intervals, out)
 
 
 def stage_stats(name: str, df: DataFrame, approx: bool = False) -> DataFrame:
@@ -143,16 +153,17 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def stage_frames(tables: Tables) -> dict[str, DataFrame]:
-    """Every table of the cohort build by stage name, lazily."""
+def stage_frames(tables: Tables, out: TableWriter) -> dict[str, DataFrame]:
+    """Every table of the cohort build by stage name; those that others build on are written."""
     from episodic.plans.labels import admission_labels, diagnosis_details, titled_diagnoses
 
     labels = admission_labels(tables.admissions, tables.patients, tables.icustays)
-    details = diagnosis_details(titled_diagnoses(tables.diagnoses, tables.icd_titles), labels)
+    details = out.save("diagnosis_label_details",
+                       diagnosis_details(titled_diagnoses(tables.diagnoses, tables.icd_titles), labels))
     cats = code_category_table(tables.diagnoses, tables.category_rules)
-    cohort = cohort_from_details(details, cats)
-    mods = match_modalities(tables, admission_intervals(cohort))
-    everything = cohort_with(cohort, mods.rollups, "cohort_with_all_modalities")
+    cohort = out.save("cardiovascular_cohort", cohort_from_details(details, cats))
+    mods = match_modalities(tables, out.save("cohort_intervals", admission_intervals(cohort)), out)
+    everything = out.save("cohort_with_all_modalities", cohort_with(cohort, mods.rollups, "cohort_with_all_modalities"))
     frames = {"admissions": tables.admissions, "diagnosis_label_details": details,
               "cardiovascular_cohort": cohort}
     for s in STAGES:
@@ -163,48 +174,52 @@ def stage_frames(tables: Tables) -> dict[str, DataFrame]:
 
 # ---------------------------------------------------------------- queries over a folder
 
-def _stage(spark: SparkSession, data_dir: str, stage: str) -> DataFrame:
-    cohort, mods = multimodal_frames(Tables(spark, data_dir))
-    return cohort_with(cohort, mods.rollups, stage)
+def all_modalities(spark: SparkSession, data_dir: str, out: TableWriter) -> DataFrame:
+    """The cohort with the lists, counts and flags of all four modalities, from the written cohort."""
+    cohort, mods = multimodal_frames(Tables(spark, data_dir), out)
+    return cohort_with(cohort, mods.rollups, "cohort_with_all_modalities")
 
 
 def cohort_with_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort with note lists, counts and flag on every diagnosis row."""
-    t = Tables(spark, data_dir)
-    cohort = build_cohort(t)
-    matched = notes.note_content(notes.assign_notes(t.notes, admission_intervals(cohort)))
-    return cohort_with(cohort, {"note": notes.note_rollup_frame(matched)}, "cohort_with_notes")
+    """Write the cohort with note lists, counts and flag on every diagnosis row."""
+    t, out = Tables(spark, data_dir), job_tables(spark, data_dir, "cohort_with_notes")
+    cohort, intervals = written_cohort(t, out)
+    rollup = notes.note_rollup_frame(notes.matched_notes(t, intervals))
+    return out.save("cohort_with_notes", cohort_with(cohort, {"note": rollup}, "cohort_with_notes"))
 
 
 def cohort_with_cxr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort with note and X-ray lists, counts and flags."""
-    t = Tables(spark, data_dir)
-    cohort = build_cohort(t)
-    iv = admission_intervals(cohort)
-    matched = notes.note_content(notes.assign_notes(t.notes, iv))
-    rollups = {"note": notes.note_rollup_frame(matched),
-               "cxr": cxr.cxr_rollup_frame(cxr.match_images(t.cxr_images, iv))}
-    return cohort_with(cohort, rollups, "cohort_with_cxr")
+    """Write the cohort with note and X-ray lists, counts and flags."""
+    t, out = Tables(spark, data_dir), job_tables(spark, data_dir, "cohort_with_cxr")
+    cohort, intervals = written_cohort(t, out)
+    rollups = {"note": notes.note_rollup_frame(notes.matched_notes(t, intervals)),
+               "cxr": cxr.cxr_rollup_frame(cxr.match_images(t.cxr_images, intervals))}
+    return out.save("cohort_with_cxr", cohort_with(cohort, rollups, "cohort_with_cxr"))
 
 
 def cohort_with_ecg(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort with note, X-ray and ECG lists, counts and flags."""
-    return _stage(spark, data_dir, "cohort_with_ecg")
+    """Write the cohort with note, X-ray and ECG lists, counts and flags."""
+    out = job_tables(spark, data_dir, "cohort_with_ecg")
+    cohort, mods = multimodal_frames(Tables(spark, data_dir), out)
+    return out.save("cohort_with_ecg", cohort_with(cohort, mods.rollups, "cohort_with_ecg"))
 
 
 def cohort_with_all_modalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cohort with the lists, counts and flags of all four modalities."""
-    return _stage(spark, data_dir, "cohort_with_all_modalities")
+    """Write the cohort with the lists, counts and flags of all four modalities."""
+    out = job_tables(spark, data_dir, "cohort_with_all_modalities")
+    return out.save("cohort_with_all_modalities", all_modalities(spark, data_dir, out))
 
 
 def multimodal_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final labels table: cohort diagnoses of admissions with any matched modality."""
-    return training_labels(_stage(spark, data_dir, "cohort_with_all_modalities"))
+    """Write the final labels table: cohort diagnoses of admissions with any matched modality."""
+    out = job_tables(spark, data_dir, "training_labels")
+    return out.save("multimodal_training_labels", training_labels(all_modalities(spark, data_dir, out)))
 
 
 def multimodal_training_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final details table: labels, time anchors and all matched lists."""
-    return training_details(_stage(spark, data_dir, "cohort_with_all_modalities"))
+    """Write the final details table: labels, time anchors and all matched lists."""
+    out = job_tables(spark, data_dir, "training_details")
+    return out.save("multimodal_training_details", training_details(all_modalities(spark, data_dir, out)))
 
 
 def event_admission_matches_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,13 +242,13 @@ def event_admission_matches_all(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cohort_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, admissions and patients remaining at each stage of the cohort build."""
-    frames = stage_frames(Tables(spark, data_dir))
+    frames = stage_frames(Tables(spark, data_dir), job_tables(spark, data_dir, "stage_counts"))
     return union_all([stage_stats(n, df) for n, df in frames.items()])
 
 
 def approx_cohort_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage counts with approximate distinct admissions and patients (1% standard error)."""
-    frames = stage_frames(Tables(spark, data_dir))
+    frames = stage_frames(Tables(spark, data_dir), job_tables(spark, data_dir, "approx_stage_counts"))
     return union_all([stage_stats(n, df, approx=True) for n, df in frames.items()])
 
 
@@ -267,8 +282,9 @@ def modality_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from episodic.plans.codes import cohort_intervals
 
     t = Tables(spark, data_dir)
-    iv = cohort_intervals(t)
-    mods = match_modalities(t, iv)
+    out = job_tables(spark, data_dir, "match_counts")
+    iv = out.save("cohort_intervals", cohort_intervals(t))
+    mods = match_modalities(t, iv, out)
     return modality_match_counts_from(mods, ecg.match_ecgs(t.ecg_records, iv))
 
 
@@ -286,7 +302,7 @@ def retention_from(cohort: DataFrame, final_labels: DataFrame) -> DataFrame:
 
 def modality_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of cohort admissions that have any matched modality."""
-    cohort, mods = multimodal_frames(Tables(spark, data_dir))
+    cohort, mods = multimodal_frames(Tables(spark, data_dir), job_tables(spark, data_dir, "retention"))
     final = training_labels(cohort_with(cohort, mods.rollups, "cohort_with_all_modalities"))
     return retention_from(cohort, final)
 
@@ -305,4 +321,4 @@ def coverage_by_category(all_modalities: DataFrame) -> DataFrame:
 
 def modality_coverage_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coarse category, cohort admissions and how many have each modality."""
-    return coverage_by_category(_stage(spark, data_dir, "cohort_with_all_modalities"))
+    return coverage_by_category(all_modalities(spark, data_dir, job_tables(spark, data_dir, "coverage")))

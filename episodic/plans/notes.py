@@ -21,6 +21,7 @@ from episodic.functions.timeparse import parse_time_text
 from episodic.operators.intervals import DEFAULT_BUCKET_DAYS, candidate_lists, first_containing
 from episodic.operators.rollup import RollupSpec, distinct_sorted, project, sorted_rows
 from episodic.plans.codes import cohort_intervals
+from episodic.sources.output import job_tables
 from episodic.sources.tables import Tables
 
 NOTE_CONTENT_COLUMNS = ("subject_id", "hadm_id", "note_id", "note_type", "charttime",
@@ -140,8 +141,8 @@ def note_admission_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def matched_note_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort notes with text, each under its assigned admission."""
-    return matched_notes(Tables(spark, data_dir))
+    """Write the cohort notes with text, each under its assigned admission."""
+    return job_tables(spark, data_dir, "notes").save("matched_note_content", matched_notes(Tables(spark, data_dir)))
 
 
 def note_text_by_id(spark: SparkSession, data_dir: str) -> DataFrame:

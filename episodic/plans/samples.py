@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.operators.joins import materialize
-from episodic.plans.build import build_dataset, run_folder
+from episodic.plans.build import build_dataset
+from episodic.sources.output import run_folder
 from episodic.plans.cxr import matched_images, report_table
 from episodic.sources.tables import Tables
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from episodic.operators.intervals import DEFAULT_BUCKET_DAYS, candidate_lists, first_containing
 from episodic.operators.joins import materialize
 from episodic.operators.rollup import project
-from episodic.plans.build import run_folder
+from episodic.sources.output import run_folder
 from episodic.plans.codes import cohort_intervals
 from episodic.plans.notes import NOTE_CONTENT_COLUMNS, note_candidates, own_admission_key, own_admissions
 from episodic.sources.keyed_table import KeyedTable

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.functions.timeparse import parse_time_text
-from episodic.plans.build import run_folder
+from episodic.sources.output import run_folder
 from episodic.plans.codes import cohort_intervals
 from episodic.plans.labels import ADMISSION_LABEL_COLUMNS, admission_labels
 from episodic.plans.notes import assign_notes

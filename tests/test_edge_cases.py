@@ -226,7 +226,7 @@ def test_a_missing_required_column_raises(spark, tmp_path):
 
 
 def test_output_folder_of_a_uri_ignores_the_working_directory(spark, tmp_path, monkeypatch):
-    from episodic.plans.build import run_folder
+    from episodic.sources.output import run_folder
 
     here = run_folder(spark, "s3a://bucket/raw", "x")
     monkeypatch.chdir(tmp_path)
