@@ -49,27 +49,35 @@ def expand_range_rules(rules: DataFrame, version_cells: dict[int, str],
                     lo.alias("range_min"), hi.alias("range_max")))
 
 
-def classify_codes(codes: DataFrame, ranges: DataFrame, levels: dict[str, str],
-                   code: str = "icd_code", version: str = "icd_version") -> DataFrame:
-    """Category per distinct (code, version), one output column per level.
+def matching_ranges(codes: DataFrame, ranges: DataFrame, code: str = "icd_code", version: str = "icd_version") -> DataFrame:
+    """Every (code, version) of ``codes`` with the level, priority and id of each range it matches.
 
-    ``ranges`` comes from :func:`expand_range_rules`; ``levels`` maps a rule
-    level to its output column.  A code matches a range of its version when
-    it has at least three characters after cleaning and its first
-    ``len(range_min)`` characters lie between the bounds as binary strings.
-    The category is that of the matching rule with the lowest priority; codes
-    without a match (null code or version included) get null.
+    A code matches a range of its version when it has at least three characters
+    after cleaning and its first ``len(range_min)`` characters lie between the
+    bounds as binary strings.
     """
-    distinct = codes.select(code, version).distinct()
-    cleaned = distinct.withColumn("_clean", clean_code(code))
-    r = ranges.where(F.col("level").isin(list(levels)) & (F.col("range_min") != "")).select(
+    cleaned = codes.withColumn("_clean", clean_code(code))
+    r = ranges.where(F.col("range_min") != "").select(
         "level", "priority", "internal_code", F.col("icd_version").alias("_rule_version"),
         "range_min", "range_max")
     head = F.substring(F.col("_clean"), F.lit(1), F.length("range_min"))
     cond = ((F.col(version) == F.col("_rule_version"))
             & (F.length("_clean") >= MIN_CODE_LENGTH)
             & (head >= F.col("range_min")) & (head <= F.col("range_max")))
-    matched = cleaned.join(r, cond, "inner")
+    return cleaned.join(r, cond, "inner").select(*codes.columns, "level", "priority", "internal_code")
+
+
+def classify_codes(codes: DataFrame, ranges: DataFrame, levels: dict[str, str],
+                   code: str = "icd_code", version: str = "icd_version") -> DataFrame:
+    """Category per distinct (code, version), one output column per level.
+
+    ``ranges`` comes from :func:`expand_range_rules`; ``levels`` maps a rule
+    level to its output column.  The category is that of the matching rule with
+    the lowest priority (see :func:`matching_ranges`); codes without a match
+    (null code or version included) get null.
+    """
+    distinct = codes.select(code, version).distinct()
+    matched = matching_ranges(distinct, ranges.where(F.col("level").isin(list(levels))), code, version)
     best = matched.groupBy(code, version).agg(*[
         F.min(F.when(F.col("level") == lvl, F.struct("priority", "internal_code")))
         ["internal_code"].alias(out)

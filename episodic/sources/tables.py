@@ -213,6 +213,19 @@ def read_text_tables(spark: SparkSession, paths: Iterable[str], name: str,
     return out
 
 
+def import_notes(spark: SparkSession, exports: Iterable[str]) -> DataFrame:
+    """One notes table from the CSV exports of the note sources.
+
+    Columns are found by name.  An export that is absent is skipped; without any,
+    or when one lacks a required column, this fails.
+    """
+    exports = list(exports)
+    notes = read_text_tables(spark, exports, "notes")
+    if notes is None:
+        raise FileNotFoundError(f"none of the note exports exists: {exports}")
+    return notes
+
+
 class Tables:
     """Lazy catalogue of the raw tables below one folder.
 

@@ -11,7 +11,7 @@ before the stream starts, so micro-batches do not recompute the cohort.
 ``note_stream_assignment`` appends matched notes to a Parquet file sink; the
 sink's commit log and the query checkpoint make a restart lose and duplicate
 no row.  ``note_rollup_stream`` keeps per-admission lists in the streaming
-state store and merges each batch's updated admissions into a keyed table.
+state store and writes the admissions that each batch updates.
 """
 
 from __future__ import annotations
@@ -30,7 +30,6 @@ from episodic.operators.rollup import project
 from episodic.sources.output import run_folder
 from episodic.plans.codes import cohort_intervals
 from episodic.plans.notes import NOTE_CONTENT_COLUMNS, note_candidates, own_admission_key, own_admissions
-from episodic.sources.keyed_table import KeyedTable
 from episodic.sources.tables import Tables, conform
 
 
@@ -125,9 +124,13 @@ ROLLUP_STATE_SCHEMA = (
     "note_id:string,charttime:timestamp_ntz>>, _types array<string>, note_count int")
 
 
-def run_rollup_stream(notes_stream: DataFrame, matcher: NoteMatcher, table: KeyedTable,
+def run_rollup_stream(notes_stream: DataFrame, matcher: NoteMatcher, updates: str,
                       checkpoint: str) -> None:
-    """Keep per-admission note lists in streaming state; merge updates into ``table``."""
+    """Keep per-admission note lists in streaming state; write the updated ones of each batch.
+
+    Table ``updates`` has one partition per batch, so a batch that runs again
+    replaces its own rows.
+    """
     assigned = matcher.assign(notes_stream)
     state = assigned.groupBy("hadm_id").agg(
         F.collect_list(F.struct(F.col("charttime").isNull().alias("_o0"),
@@ -137,14 +140,21 @@ def run_rollup_stream(notes_stream: DataFrame, matcher: NoteMatcher, table: Keye
         F.collect_set("note_type").alias("_types"),
         F.count(F.lit(1)).cast("int").alias("note_count"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*ROLLUP_STATE_COLUMNS), batch_id)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*ROLLUP_STATE_COLUMNS).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
 
-    q = (state.writeStream.outputMode("update").foreachBatch(merge)
+    q = (state.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def latest_state(spark: SparkSession, updates: str) -> DataFrame:
+    """The last written lists of every admission: its notes only grow, so those with most notes."""
+    rows = spark.read.schema(f"{ROLLUP_STATE_SCHEMA}, batch bigint").parquet(updates)
+    last = F.max(F.struct("note_count", "batch", "_rows", "_types")).alias("s")
+    return rows.groupBy("hadm_id").agg(last).select("hadm_id", "s._rows", "s._types", "s.note_count")
+
+
 def rollup_from_state(state: DataFrame) -> DataFrame:
     """The note rollup columns from the stored per-admission state."""
     sorted_state = state.withColumn("_rows", F.array_sort("_rows"))
@@ -180,11 +190,8 @@ def note_rollup_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     notes, *cohort = _inputs(data_dir)
     root = run_generation(spark, out_dir or run_folder(spark, data_dir, "note_rollup_stream"), notes, cohort)
     matcher = NoteMatcher(cohort_intervals(Tables(spark, data_dir)))
-    table = KeyedTable(spark, f"{root}/rollup", "hadm_id")
-    stream = stream_table(spark, notes)
-    run_rollup_stream(stream, matcher, table, f"{root}/checkpoint")
-    state = table.read()
-    if state is None:
-        state = spark.createDataFrame([], ROLLUP_STATE_SCHEMA)
-    return rollup_from_state(state)
-
+    updates = f"{root}/rollup"
+    # a stream without any notes writes no batch
+    spark.createDataFrame([], ROLLUP_STATE_SCHEMA).write.mode("overwrite").parquet(f"{updates}/batch=-1")
+    run_rollup_stream(stream_table(spark, notes), matcher, updates, f"{root}/checkpoint")
+    return rollup_from_state(latest_state(spark, updates))

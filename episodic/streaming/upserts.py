@@ -1,124 +1,77 @@
-"""Incremental tables kept current by merging batches of new rows.
-
-``NoteUpsert`` keeps one current version per note id with its assigned
-admission: a stored note is replaced when a new row of the same id wins by
-the rule used for note text (earliest readable ``storetime``, then smallest
-text; remaining columns break exact ties), so any batch split, order or
-replay ends with the same table.
-
-``AdmissionLabelUpsert`` keeps the per-admission outcome labels current while
-admissions and ICU stays arrive.  The raw rows are merged into keyed tables;
-then every admission of every patient the batch touches is recomputed from
-them, because a new admission changes its predecessor's next admission and
-readmission flags, and a new stay changes first stays.  Only the touched
-patients are recomputed, so the work per batch follows the batch.
+"""Tables kept current while new rows arrive batch by batch.
+
+Every function takes the table as it is and a batch, and returns the table as it
+should be; the caller writes that as an ordinary new table.  Batches may be split
+and ordered in any way and may come again.
+
+Matched notes keep one version per note id: the one with the earliest readable
+``storetime``, then the smallest text.  Outcome labels are recomputed for every
+patient a batch touches, because a new admission changes its predecessor's next
+admission and readmission flags, and a new ICU stay changes first stays.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from episodic.functions.timeparse import parse_time_text
-from episodic.sources.output import run_folder
+from episodic.operators.joins import materialize
+from episodic.operators.merge import merge_rows
 from episodic.plans.codes import cohort_intervals
-from episodic.plans.labels import ADMISSION_LABEL_COLUMNS, admission_labels
+from episodic.plans.labels import admission_labels
 from episodic.plans.notes import assign_notes
-from episodic.sources.keyed_table import KeyedTable
+from episodic.sources.output import TableWriter, job_tables
 from episodic.sources.tables import Tables
 
-UPSERT_NOTE_COLUMNS = ("note_id", "subject_id", "hadm_id", "note_type", "charttime",
-                       "storetime", "text")
-
-
-class NoteUpsert:
-    """Matched notes, one current row per ``note_id``."""
-
-    def __init__(self, spark: SparkSession, path: str, intervals: DataFrame):
-        st = parse_time_text("storetime")
-        self.table = KeyedTable(spark, path, "note_id", prefer=[st.isNull(), st, F.col("text")])
-        self.intervals = intervals
-
-    def merge(self, notes_batch: DataFrame, number: int | None = None) -> None:
-        assigned = assign_notes(notes_batch, self.intervals).select(*UPSERT_NOTE_COLUMNS)
-        self.table.merge(assigned, number)
-
-    def read(self) -> DataFrame | None:
-        return self.table.read()
-
-
-class AdmissionLabelUpsert:
-    """Per-admission outcome labels kept current as admissions and stays arrive."""
-
-    def __init__(self, spark: SparkSession, root: str, patients: DataFrame):
-        root = root.rstrip("/")
-        self.spark = spark
-        self.patients = patients
-        self.admissions = KeyedTable(spark, f"{root}/admissions", "hadm_id")
-        self.stays = KeyedTable(spark, f"{root}/icustays", "stay_id")
-        self.labels = KeyedTable(spark, f"{root}/labels", "hadm_id")
-
-    def merge(self, admissions_batch: DataFrame | None, stays_batch: DataFrame | None,
-              number: int | None = None) -> None:
-        touched = []
-        if admissions_batch is not None:
-            self.admissions.merge(admissions_batch, number)
-            touched.append(admissions_batch.select("subject_id"))
-        if stays_batch is not None:
-            self.stays.merge(stays_batch, number)
-            touched.append(stays_batch.select("subject_id"))
-        adm = self.admissions.read()
-        if adm is None:
-            return
-        if stays_batch is not None:
-            touched.append(adm.join(stays_batch.select("hadm_id").distinct(), "hadm_id",
-                                    "left_semi").select("subject_id"))
-        subjects = touched[0]
-        for t in touched[1:]:
-            subjects = subjects.unionByName(t)
-        subjects = subjects.where(F.col("subject_id").isNotNull()).distinct()
-        adm_t = adm.join(subjects, "subject_id", "left_semi")
-        stays = self.stays.read()
-        if stays is None:
-            stays = self.spark.createDataFrame(
-                [], "stay_id bigint, subject_id bigint, hadm_id bigint, intime timestamp_ntz")
-        stays_t = stays.join(adm_t.select("hadm_id"), "hadm_id", "left_semi")
-        self.labels.merge(admission_labels(adm_t, self.patients, stays_t), number)
-
-    def read(self) -> DataFrame | None:
-        lab = self.labels.read()
-        return None if lab is None else lab.select(*ADMISSION_LABEL_COLUMNS)
+UPSERT_NOTE_COLUMNS = ("note_id", "subject_id", "hadm_id", "note_type", "charttime", "storetime", "text")
+
+
+def merge_notes(current: DataFrame | None, batch: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The matched notes after a batch of notes rows; ``hadm_id`` is the assigned admission."""
+    stored_at = parse_time_text("storetime")
+    assigned = assign_notes(batch, intervals).select(*UPSERT_NOTE_COLUMNS)
+    return merge_rows(current, assigned, "note_id", [stored_at.isNull(), stored_at, F.col("text")])
+
+
+@dataclass(frozen=True)
+class LabelTables:
+    """All admissions and ICU stays that have arrived, and the labels of the admissions."""
+
+    admissions: DataFrame | None = None
+    icustays: DataFrame | None = None
+    labels: DataFrame | None = None
+
+
+def merge_arrivals(current: LabelTables | None, admissions: DataFrame, icustays: DataFrame, patients: DataFrame,
+                   out: TableWriter) -> LabelTables:
+    """Write the tables as they are after a batch of admissions and one of ICU stays, each of which may be empty."""
+    known = current or LabelTables()
+    arrived = out.save("admissions", merge_rows(known.admissions, admissions, "hadm_id"))
+    stays = out.save("icustays", merge_rows(known.icustays, icustays, "stay_id"))
+    named = arrived.join(icustays.select("hadm_id").distinct(), "hadm_id", "left_semi")
+    touched = materialize(admissions.select("subject_id").unionByName(named.select("subject_id")).dropna().distinct())
+    theirs = arrived.join(touched, "subject_id", "left_semi").select(*arrived.columns)
+    fresh = admission_labels(theirs, patients, stays.join(theirs.select("hadm_id"), "hadm_id", "left_semi"))
+    return LabelTables(arrived, stays, out.save("labels", merge_rows(known.labels, fresh, "hadm_id").select(*fresh.columns)))
 
 
 # ---------------------------------------------------------------- queries over a folder
 
-def matched_note_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        ) -> DataFrame:
-    """Merge the notes table into the keyed matched-note table and return it.
+def matched_note_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the discharge notes, then all others, into the table of matched notes."""
+    t, out = Tables(spark, data_dir), job_tables(spark, data_dir, "note_upsert")
+    intervals = out.save("cohort_intervals", cohort_intervals(t))
+    discharge = F.col("note_type").eqNullSafe("DS")
+    first = out.save("discharge_notes", merge_notes(None, t.notes.where(discharge), intervals))
+    return out.save("matched_notes", merge_notes(first, t.notes.where(~discharge), intervals))
 
-    The table lives in a stable folder per input folder, and the notes are its
-    batch 0, so calling this again replaces that batch.
-    """
-    t = Tables(spark, data_dir)
-    root = out_dir or run_folder(spark, data_dir, "matched_note_upsert")
-    up = NoteUpsert(spark, root, cohort_intervals(t))
-    up.merge(t.notes, 0)
-    out = up.read()
-    return out.select(*UPSERT_NOTE_COLUMNS) if out is not None else spark.createDataFrame(
-        [], ", ".join(f"{c} {t_}" for c, t_ in (
-            ("note_id", "string"), ("subject_id", "bigint"), ("hadm_id", "bigint"),
-            ("note_type", "string"), ("charttime", "timestamp_ntz"), ("storetime", "string"),
-            ("text", "string"))))
-
-
-def admission_labels_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            ) -> DataFrame:
-    """Merge admissions and ICU stays into the keyed label table and return it."""
+
+def admission_labels_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the admissions, then the ICU stays, into the table of outcome labels."""
     t = Tables(spark, data_dir)
-    root = out_dir or run_folder(spark, data_dir, "admission_labels_upsert")
-    up = AdmissionLabelUpsert(spark, root, t.patients)
-    up.merge(t.admissions, t.icustays, 0)
-    out = up.read()
-    if out is None:  # no admission has ever arrived
-        out = admission_labels(t.admissions.limit(0), t.patients, t.icustays).select(*ADMISSION_LABEL_COLUMNS)
-    return out
+    step = lambda name: job_tables(spark, data_dir, f"label_upsert_{name}")
+    first = merge_arrivals(None, t.admissions, t.icustays.limit(0), t.patients, step("admissions"))
+    return merge_arrivals(first, t.admissions.limit(0), t.icustays, t.patients, step("icustays")).labels

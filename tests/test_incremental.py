@@ -6,8 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from episodic.operators.joins import materialize
+from episodic.operators.merge import merge_rows
 from episodic.plans import codes, labels, notes, reference_sql
-from episodic.sources.keyed_table import KeyedTable
+from episodic.sources.output import TableWriter
 from episodic.sources.tables import Tables
 from episodic.streaming import notes as note_streams
 from episodic.streaming import upserts
@@ -57,13 +59,12 @@ def test_rollup_stream_survives_restart(spark, odd_dir):
     for i, p in enumerate(parts):
         p.write.parquet(os.path.join(land, f"b{i}"))
     matcher = note_streams.NoteMatcher(codes.cohort_intervals(t))
-    table = note_streams.KeyedTable(spark, f"{out}/rollup", "hadm_id")
     schema = spark.read.parquet(f"{odd_dir}/notes.parquet").schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(
         os.path.join(land, "b*"))
-    note_streams.run_rollup_stream(stream, matcher, table, f"{out}/ck")
-    note_streams.run_rollup_stream(stream, matcher, table, f"{out}/ck")
-    got = note_streams.rollup_from_state(table.read())
+    note_streams.run_rollup_stream(stream, matcher, f"{out}/rollup", f"{out}/ck")
+    note_streams.run_rollup_stream(stream, matcher, f"{out}/rollup", f"{out}/ck")
+    got = note_streams.rollup_from_state(note_streams.latest_state(spark, f"{out}/rollup"))
     want = notes.note_rollup(spark, odd_dir)
     assert normalized(got.collect()) == normalized(want.collect())
 
@@ -72,27 +73,25 @@ def test_rollup_stream_survives_restart(spark, odd_dir):
 def test_note_upsert_any_split_and_replay(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     t = Tables(spark, data_dir)
-    up = upserts.NoteUpsert(spark, tempfile.mkdtemp(prefix="nu-"), codes.cohort_intervals(t))
+    out, table = TableWriter(spark, tempfile.mkdtemp(prefix="nu-")), None
+    intervals = materialize(codes.cohort_intervals(t))
     parts = _split(t.notes, 3, ["note_id", "text", "storetime"])
-    for p in (parts[2], parts[0], parts[1], parts[0]):
-        up.merge(p)
-    assert_same(up.read().select(*upserts.UPSERT_NOTE_COLUMNS), data_dir,
-                reference_sql("matched_note_upsert"))
+    for i, p in enumerate((parts[2], parts[0], parts[1], parts[0])):
+        table = out.save(f"after_{i}", upserts.merge_notes(table, p, intervals))
+    assert_same(table, data_dir, reference_sql("matched_note_upsert"))
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_admission_label_upsert_any_split_and_replay(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     t = Tables(spark, data_dir)
-    up = upserts.AdmissionLabelUpsert(spark, tempfile.mkdtemp(prefix="au-"), t.patients)
     adm = _split(t.admissions, 3, ["hadm_id"])
     stays = _split(t.icustays, 3, ["stay_id"])
-    up.merge(adm[1], stays[2])
-    up.merge(None, stays[0])
-    up.merge(adm[2], None)
-    up.merge(adm[0], stays[1])
-    up.merge(adm[2], stays[0])
-    got = up.read()
+    no_adm, no_stays = t.admissions.limit(0), t.icustays.limit(0)
+    tables = None
+    for a, s in ((adm[1], stays[2]), (no_adm, stays[0]), (adm[2], no_stays), (adm[0], stays[1]), (adm[2], stays[0])):
+        tables = upserts.merge_arrivals(tables, a, s, t.patients, TableWriter(spark, tempfile.mkdtemp(prefix="au-")))
+    got = tables.labels
     want = labels.admission_outcome_labels(spark, data_dir)
     assert normalized(got.collect()) == normalized(want.collect())
 
@@ -131,26 +130,19 @@ def test_label_upsert_of_no_admissions_is_empty(spark, odd_dir):
     for name in ("patients", "icustays"):
         os.symlink(f"{odd_dir}/{name}.parquet", f"{root}/{name}.parquet")
     spark.read.parquet(f"{odd_dir}/admissions.parquet").limit(0).write.parquet(f"{root}/admissions.parquet")
-    got = upserts.admission_labels_upsert(spark, root, tempfile.mkdtemp(prefix="q-"))
+    got = upserts.admission_labels_upsert(spark, root)
     assert got.count() == 0 and "hadm_id" in got.columns
 
 
-def test_keyed_table_ignores_unfinished_batches_and_compacts(spark):
-    root = tempfile.mkdtemp(prefix="keyed-")
-    table = KeyedTable(spark, root, "k", compact_after=3)
-    assert table.read() is None
+def test_merged_rows_replace_or_follow_the_preferred_order(spark):
     rows = lambda *x: spark.createDataFrame(list(x), "k long, v string")
-    now = lambda: {r["k"]: r["v"] for r in table.read().collect()}
-    table.merge(rows((1, "a"), (2, "a"), (None, "a")), 0)
-    first = os.path.getmtime(f"{root}/batch-0")
-    table.merge(rows((2, "b")), 1)
-    assert now() == {1: "a", 2: "b"} and os.path.getmtime(f"{root}/batch-0") == first
-    rows((1, "lost"), (3, "lost")).write.parquet(f"{root}/batch-2")
-    os.remove(f"{root}/batch-2/_SUCCESS")  # as if the merge had been stopped
-    assert now() == {1: "a", 2: "b"}
-    for _ in range(2):
-        table.merge(rows((3, "c")), 2)
-        assert now() == {1: "a", 2: "b", 3: "c"}
-    table.merge(rows((1, "d")))
-    assert now() == {1: "d", 2: "b", 3: "c"}
-    assert any(name.startswith("merged-") for name in os.listdir(root))
+    now = lambda df: {r["k"]: r["v"] for r in df.collect()}
+    first = merge_rows(None, rows((1, "b"), (2, "b"), (None, "b")), "k")
+    assert now(first) == {1: "b", 2: "b"}
+    assert now(merge_rows(first, rows((2, "c"), (3, "c")), "k")) == {1: "b", 2: "c", 3: "c"}
+    assert now(merge_rows(first, rows((1, "a"), (2, "c")), "k", [F.col("v")])) == {1: "a", 2: "b"}
+
+
+@pytest.mark.parametrize("query", ["matched_note_upsert", "admission_labels_upsert"])
+def test_merge_queries_match_reference(spark, odd_dir, query):
+    assert_same(getattr(upserts, query)(spark, odd_dir), odd_dir, reference_sql(query))

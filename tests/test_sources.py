@@ -88,3 +88,16 @@ def test_echo_assembly_keeps_studies_without_files_and_needs_its_columns(spark):
     assert rows == [(7, " 2150-01-02 ", "a"), (7, " 2150-01-02 ", "a"), (8, "x", None)]
     with pytest.raises(ValueError, match="note_id"):
         assemble_echo_files(studies.drop("note_id"), files)
+
+
+def test_report_folder_tells_empty_files_from_missing_ones(spark):
+    root = tempfile.mkdtemp(prefix="reports %41+ü-")
+    files = {"p10/s1.txt": b"one\r\ntwo", "p10/s2.txt": b"", "p 11/s%203+.txt": "naïve".encode(), "p 11/é.txt": b"", "p10/s4.txt": b"\xff"}
+    for name, content in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "wb") as out:
+            out.write(content)
+    for place in (root, f"{root}/"):
+        got = read_report_folder(spark, place).collect()
+        assert {r.path: bytes(r.content) for r in got} == files and len(got) == len(files)
+        assert {r.path: r.length for r in got} == {name: len(content) for name, content in files.items()}
