@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,15 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def drop_stored(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` wrote, once nothing reads them any more."""
+    for df in tables:
+        for folder in {unquote(name.rsplit("/", 1)[0]) for name in df.inputFiles()}:
+            if folder.rsplit("/", 1)[1].startswith("table-"):
+                path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def fold(doc_id: Column | str, k: int) -> Column:
     """crc32 of the id written as text, modulo ``k``; a null id counts as empty text."""
     c = F.col(doc_id) if isinstance(doc_id, str) else doc_id

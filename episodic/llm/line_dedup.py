@@ -11,13 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.llm.common import read_table, stored
-from episodic.operators.joins import materialize
+from episodic.llm.common import drop_stored, read_table, stored, text_pieces
 
 # One word in so many ends a line.
 WORDS_PER_END = 6
-# Texts are split in pieces of about so many bytes.
-PIECE = 1 << 22
+# Lines that a fingerprint takes together.
+LINES_PER_PRINT = 3
 KEY = ["doc_id", "text_hash"]
 _ODD = 0x9E3779B97F4A7C15  # an odd multiplier: it has an inverse modulo 2 ** 64
 
@@ -80,60 +79,128 @@ class Lines:
             None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(self.raw[keep])])
 
 
-def _pieces(texts: pa.Array) -> Iterator[slice]:
-    """Neighbouring texts of about ``PIECE`` bytes together."""
-    upto = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = [0, *(np.flatnonzero(np.diff(upto // PIECE)) + 1), len(texts)]
-    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if a < b)
+class Runs:
+    """Lines with words of several documents, one after another; ``docs`` numbers them in rising order."""
 
+    def __init__(self, hashes: np.ndarray, words: np.ndarray, docs: np.ndarray):
+        self.hashes, self.docs = hashes, docs
+        self.upto = np.concatenate([[0], np.cumsum(words)])
+        self.starts, self.ends = np.searchsorted(docs, docs), np.searchsorted(docs, docs, "right")
+        with np.errstate(over="ignore"):
+            powers = np.cumprod(np.full(len(hashes), _ODD, np.uint64))
+            self.inverse = np.cumprod(np.full(len(hashes), pow(_ODD, -1, 1 << 64), np.uint64))
+            self.sums = np.concatenate([[np.uint64(0)], np.cumsum(hashes.astype(np.uint64) * powers, dtype=np.uint64)])
 
-def line_windows(hashes: np.ndarray, words: np.ndarray, docs: np.ndarray, least: int):
-    """Shortest runs of at least ``least`` words from and up to every line.
-
-    The lines of several documents follow each other; ``docs`` numbers them in
-    rising order.  Returns first line, last line (inclusive), line with the smallest
-    hash and content hash of each run.  A passage of ``least`` words holds such runs
-    over all its lines, and the same ones wherever it stands.
-    """
-    n = len(hashes)
-    upto = np.concatenate([[0], np.cumsum(words)])
-    starts, ends = np.searchsorted(docs, docs), np.searchsorted(docs, docs, "right")
-    at = np.arange(n)
-    last = np.searchsorted(upto, upto[:-1] + least) - 1
-    first = np.searchsorted(upto, upto[1:] - least, "right") - 1
-    forward, backward = (last < ends) & (words > 0), (first >= starts) & (words > 0)
-    a = np.concatenate([at[forward], first[backward]])
-    b = np.concatenate([last[forward], at[backward]])
-    a, b = np.divmod(np.unique(a * n + b), n) if len(a) else (a, b)
-    with np.errstate(over="ignore"):
-        powers = np.cumprod(np.full(n + 1, _ODD, np.uint64))
-        inverse = np.cumprod(np.full(n + 1, pow(_ODD, -1, 1 << 64), np.uint64))
-        # empty lines add nothing
-        sums = np.concatenate([[np.uint64(0)], np.cumsum(np.where(words > 0, hashes, 0).astype(np.uint64) * powers[:n], dtype=np.uint64)])
-        content = (sums[b + 1] - sums[a]) * inverse[a]
-    chosen, length = a.copy(), b - a
-    for k in range(1, int(length.max(initial=0)) + 1):
-        more = np.flatnonzero(length >= k)
-        more = more[hashes[a[more] + k] < hashes[chosen[more]]]
-        chosen[more] = a[more] + k
-    return a, b, chosen, content.view(np.int64)
-
-
-def _flat(batch: pa.RecordBatch):
+    def content(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Hash of the lines from ``a`` to ``b``, both included."""
+        with np.errstate(over="ignore"):
+            h = (self.sums[b + 1] - self.sums[a]) * self.inverse[a] + (b - a).astype(np.uint64)
+            h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        return (h ^ (h >> np.uint64(32))).view(np.int64)
+
+    def reach(self, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Lines before and from ``at`` on that hold ``least`` words, as far as the document goes."""
+        first = np.searchsorted(self.upto, self.upto[at] - least, "right") - 1
+        last = np.searchsorted(self.upto, self.upto[at] + least)
+        return np.maximum(first, self.starts[np.minimum(at, len(self.docs) - 1)]), last
+
+    def prints(self, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First line, last line and hash of the fingerprints.
+
+        Every shortest run of ``least`` words from a line or up to one selects its
+        smallest hash of neighbouring lines.  A passage of that many words holds such
+        a run over its whole lines, and the same fingerprint wherever it stands.
+        """
+        at = np.arange(len(self.hashes))
+        last = np.searchsorted(self.upto, self.upto[:-1] + least) - 1
+        first = np.searchsorted(self.upto, self.upto[1:] - least, "right") - 1
+        forward, backward = last < self.ends, first >= self.starts
+        a, b = np.concatenate([at[forward], first[backward]]), np.concatenate([last[forward], at[backward]])
+        wide = LINES_PER_PRINT - 1
+        hashes = self.content(at, np.minimum(at + wide, len(at) - 1)) if len(at) else self.hashes
+        chosen, room = a.copy(), b - a - wide
+        for k in range(1, int(room.max(initial=0)) + 1):
+            more = np.flatnonzero(room >= k)
+            more = more[hashes[a[more] + k] < hashes[chosen[more]]]
+            chosen[more] = a[more] + k
+        i, upto = np.unique(np.stack([chosen, np.minimum(chosen + wide, b)]), axis=1) if len(a) else (a, b)
+        return i, upto, self.content(i, upto)
+
+
+def _runs(batch: pa.RecordBatch) -> Runs:
     lines = batch.column("hashes")
     counts = np.diff(lines.offsets.to_numpy())
-    docs = np.repeat(np.arange(len(counts)), counts)
-    return lines.flatten().to_numpy(), batch.column("words").flatten().to_numpy().astype(np.int64), docs
+    return Runs(lines.flatten().to_numpy(), batch.column("words").flatten().to_numpy().astype(np.int64), np.repeat(np.arange(len(counts)), counts))
+
+
+def _equal(mine: str, first: str) -> str:
+    """How many entries two lists have in common from their start on, as SQL."""
+    same = f"zip_with({mine}, {first}, (x, y) -> coalesce(x = y, false))"
+    return f"coalesce(nullif(array_position({same}, false), 0) - 1, size({same}))"
+
+
+def repeated_runs(lines: DataFrame, least_words: int) -> DataFrame:
+    """Per document the runs of lines (``a`` to ``b``) that stand at an earlier place too.
+
+    Fingerprints that occur once are dropped first.  Every other place of a
+    fingerprint is joined to its first one, and the match is extended line by line
+    to both sides, as far as the run that led to the fingerprint can go; longer
+    passages hold further fingerprints.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = _runs(batch)
+            i, _, found = runs.prints(least_words)
+            rows = pa.array(runs.docs[i])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(found)], [*KEY, "print"])
+
+    prints = lines.mapInArrow(keys, "doc_id long, text_hash long, print long")
+    shared = stored(prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"))
+    wanted = stored(prints.join(shared, "print").groupBy(*KEY).agg(F.collect_set("print").alias("prints")))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs = _runs(batch)
+            i, j, found = runs.prints(least_words)
+            ok = np.isin(found, batch.column("prints").flatten().to_numpy())
+            i, j, found = i[ok], j[ok], found[ok]
+            rows, start = pa.array(runs.docs[i]), runs.starts[i]
+            first, last = runs.reach(i, least_words)[0], np.minimum(runs.reach(j + 1, least_words)[1], runs.ends[i])
+
+            def around(begin: np.ndarray, count: np.ndarray, step: int) -> list[pa.Array]:
+                bounds = np.concatenate([[0], np.cumsum(count)])
+                at = np.repeat(begin, count) + step * (np.arange(bounds[-1]) - np.repeat(bounds[:-1], count))
+                offsets = pa.array(bounds, pa.int32())
+                return [pa.ListArray.from_arrays(offsets, pa.array(runs.hashes[at])),
+                        pa.ListArray.from_arrays(offsets, pa.array((runs.upto[at + 1] - runs.upto[at]).astype(np.int32)))]
+
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(found),
+                pa.array((i - start).astype(np.int32)), pa.array((j - start).astype(np.int32)), pa.array((runs.upto[j + 1] - runs.upto[i]).astype(np.int32)),
+                *around(i - 1, i - first, -1), *around(j + 1, last - j - 1, 1)],
+                [*KEY, "print", "a", "b", "own_words", "left", "left_words", "right", "right_words"])
+
+    found = stored(lines.join(wanted, KEY).mapInArrow(
+        places, "doc_id long, text_hash long, print long, a int, b int, own_words int, "
+        "left array<long>, left_words array<int>, right array<long>, right_words array<int>"))
+    place = F.struct(*KEY, "a")
+    firsts = found.groupBy("print").agg(F.min(F.struct(place.alias("place"), "left", "right")).alias("first"))
+    matched = found.join(firsts, "print").where(place != F.col("first.place")).selectExpr(
+        "*", f"{_equal('left', 'first.left')} as before", f"{_equal('right', 'first.right')} as after")
+    total = "aggregate(slice({0}_words, 1, cast({1} as int)), 0, (s, x) -> s + x)"
+    long = matched.where(f"own_words + {total.format('left', 'before')} + {total.format('right', 'after')} >= {int(least_words)}")
+    cuts = stored(long.selectExpr(*KEY, "cast(a - before as int) as a", "cast(b + after as int) as b").groupBy(*KEY).agg(
+        F.collect_set(F.struct("a", "b")).alias("runs")))
+    drop_stored(shared, wanted, found)
+    return cuts
 
 
 def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """All columns of ``docs``, with repeated passages cut from ``text``, plus ``lines_cut``.
 
-    Each run of lines with at least ``least_words`` words selects its smallest
-    line hash as fingerprint, so two copies of a passage share at least one.
-    Only documents that share a fingerprint go on: there, the runs around the
-    shared positions are compared by content, matches grow over all overlapping
-    runs to both sides, and every occurrence but the first (by ``doc_id``, then
+    Each run of lines with at least ``least_words`` words selects a fingerprint, so
+    two copies of a passage share at least one.  From there matches grow line by
+    line to both sides, and every occurrence but the first (by ``doc_id``, then
     position) is deleted.  Repeats within a document count as well.
 
     Copied passages often start and end inside a line (see :class:`Lines`).  A
@@ -146,50 +213,20 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for piece in _pieces(whole.column("text")):
+            for piece in text_pieces(whole.column("text")):
                 batch = whole.slice(piece.start, piece.stop - piece.start)
                 found = Lines(batch.column("text"))
-                first = pa.array(found.first, pa.int32())
+                some = found.words > 0
+                first = pa.array(np.concatenate([[0], np.cumsum(some)])[found.first], pa.int32())
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id"), batch.column("text_hash"), pa.ListArray.from_arrays(first, pa.array(found.hashes)),
-                    pa.ListArray.from_arrays(first, pa.array(found.words, pa.int32()))], [*KEY, "hashes", "words"])
+                    batch.column("doc_id"), batch.column("text_hash"), pa.ListArray.from_arrays(first, pa.array(found.hashes[some])),
+                    pa.ListArray.from_arrays(first, pa.array(found.words[some], pa.int32()))], [*KEY, "hashes", "words"])
 
     lines = stored(
         docs.where("text is not null").select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
         .mapInArrow(split, "doc_id long, text_hash long, hashes array<long>, words array<int>"))
-
-    def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, words, doc = _flat(batch)
-            chosen = np.unique(line_windows(hashes, words, doc, least_words)[2])
-            rows = pa.array(doc[chosen])
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(hashes[chosen])], [*KEY, "print"])
-
-    prints = stored(lines.mapInArrow(fingerprints, "doc_id long, text_hash long, print long"))
-    shared = materialize(prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"))
-    wanted = materialize(prints.join(shared, "print").groupBy(*KEY).agg(F.collect_set("print").alias("prints")))
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes, words, doc = _flat(batch)
-            a, b, chosen, content = line_windows(hashes, words, doc, least_words)
-            ok = np.isin(hashes[chosen], batch.column("prints").flatten().to_numpy())
-            a, b, content = a[ok], b[ok], content[ok]
-            start = np.searchsorted(doc, doc[a])
-            rows = pa.array(doc[a])
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(content),
-                pa.array((a - start).astype(np.int32)), pa.array((b - start).astype(np.int32))], [*KEY, "run", "a", "b"])
-
-    found = stored(lines.join(wanted, KEY).mapInArrow(runs, "doc_id long, text_hash long, run long, a int, b int"))
-    place = F.struct(*KEY, "a")
-    # two places, not two rows: repeated documents give the same places
-    firsts = materialize(found.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-                         .select("run", "first"))
-    cuts = materialize(
-        found.join(firsts, "run").where(place != F.col("first"))
-        .groupBy(*KEY).agg(F.collect_set(F.struct("a", "b")).alias("runs")))
+    cuts = repeated_runs(lines, least_words)
+    drop_stored(lines)
     return _cut(docs, cuts)
 
 
@@ -199,8 +236,9 @@ def _cut(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("doc"), F.coalesce("doc_id", F.lit(-1)).alias("doc_id"),
                        F.xxhash64("text").alias("text_hash"))
 
-    def covered(lines: int, runs: np.ndarray) -> np.ndarray:
-        steps = np.zeros(lines + 1, np.int64)
+    def covered(words: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Marks the lines of the runs, which count lines with words only, and the blank ones inside."""
+        steps, runs = np.zeros(len(words) + 1, np.int64), np.flatnonzero(words)[runs]
         np.add.at(steps, runs[:, 0], 1)
         np.add.at(steps, runs[:, 1] + 1, -1)
         return np.cumsum(steps[:-1]) > 0
@@ -208,9 +246,10 @@ def _cut(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     @F.pandas_udf("left string, lines_cut int")
     def shorter(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         plain, parts = pa.array(texts, pa.large_string()), []
-        for piece in _pieces(plain):
+        for piece in text_pieces(plain):
             found = Lines(plain[piece])
-            gone = np.concatenate([covered(n, np.array([(r["a"], r["b"]) for r in x])) for n, x in zip(np.diff(found.first), runs.iloc[piece])])
+            gone = np.concatenate([covered(words, np.array([(r["a"], r["b"]) for r in x]))
+                                   for words, x in zip(np.split(found.words, found.first[1:-1]), runs.iloc[piece])])
             parts.append(pd.DataFrame({"left": found.without(gone).to_pandas(), "lines_cut": np.add.reduceat(gone.astype(np.int32), found.first[:-1])}))
         return pd.concat(parts, ignore_index=True)
 
