@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -18,8 +17,11 @@ from pyspark.sql import functions as F
 from episodic.llm.common import read_table, stored
 
 TOKENIZER = "word_bpe_49k.json"
-# Distinct words whose ids a task keeps at hand; the table starts anew when it is full.
-KNOWN_WORDS = 500_000
+# Distinct parts of words whose ids a task keeps at hand; the table starts anew when it is full.
+KNOWN_PARTS = 500_000
+# Parts that the tokenizer gets in one call, with a control character between them.
+PARTS_PER_CALL = 1000
+BREAK = "\x1f"
 # Marks that may follow a word; none starts a contraction.
 MARKS = ".,;:!?#$%&*|"
 
@@ -33,10 +35,11 @@ def runs_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class WordEncoder:
     """Token ids of texts, word by word.
 
-    The tokenizer drops white space, ignores case and splits marks from letters
-    and digits, so a text's ids are those of its words in turn, and a word's are
-    those of its body and of the marks after it; each distinct part is encoded
-    once.
+    The tokenizer never joins what white space parts, ignores case and splits
+    marks from plain letters and digits.  So a text's ids are those of its words in
+    turn, and a word's those of its body and of the marks after it; each distinct
+    part is encoded once.  The parts stay in Arrow and numpy, as a task meets
+    hundreds of thousands of them.
     """
 
     def __init__(self, file: str) -> None:
@@ -44,39 +47,52 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
-        self.parts: dict[str, bytes] = {}
-
-    @staticmethod
-    def _split(word: str) -> tuple[str, str]:
-        body = word.rstrip(MARKS)
-        if not body or not body[-1].isalnum():
-            return word, ""  # marks before the end would belong to the same run
-        tail = word[len(body):]
-        return (body.lower() if body.isascii() and "<" not in body else body), tail
-
-    def _learn(self, words: list[str]) -> None:
-        if len(self.words) > KNOWN_WORDS:
-            self.words, self.parts = {}, {}
-        split = [self._split(w) for w in words]
-        new = list({p for pair in split for p in pair} - self.parts.keys())
-        coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update(zip(new, (array("i", x.ids).tobytes() for x in coded)))
-        self.words.update((w, self.parts[a] + self.parts[b]) for w, (a, b) in zip(words, split))
+        (self.end,) = self._encode([BREAK])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts = pa.array([], pa.string())
+        self.ids, self.bounds = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> np.ndarray:
+        return np.concatenate([np.array(x.ids, np.int32) for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def _learn(self, parts: pa.Array) -> None:
+        odd = pc.match_substring(parts, BREAK)
+        if pc.any(odd).as_py():
+            for part in parts.filter(odd):
+                ids = self._encode([part.as_py()])
+                self._add(pa.array([part.as_py()]), ids, np.array([len(ids)]))
+            parts = parts.filter(pc.invert(odd))
+        if len(parts):
+            groups = pa.ListArray.from_arrays(pa.array([*range(0, len(parts), PARTS_PER_CALL), len(parts)], pa.int32()), parts)
+            ids = self._encode([f"{x} {BREAK}" for x in pc.binary_join(groups, f" {BREAK} ").to_pylist()])
+            ends = np.flatnonzero(ids == self.end)
+            self._add(parts, np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+
+    def _add(self, parts: pa.Array, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.parts = pa.concat_arrays([self.parts, parts])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, ids])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and the number of ids of each text; null counts as empty."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn(distinct if len(self.words) > KNOWN_WORDS else [w for w in distinct if w not in self.words])
-        ids = [self.words[w] for w in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        at = coded.indices.to_numpy()
-        lengths = sizes[at]
-        flat = np.frombuffer(b"".join(ids), np.int32)[runs_of((np.cumsum(sizes) - sizes)[at], lengths)]
+        whole = coded.dictionary
+        body = pc.ascii_lower(pc.ascii_rtrim(whole, MARKS))
+        plain = pc.and_(pc.match_substring_regex(body, "[a-z0-9]$"), pc.invert(pc.match_substring(body, "<")))
+        tail = pc.replace_substring_regex(whole, f"(?s)^.*[^{MARKS}]", "")
+        both = pa.concat_arrays([pc.if_else(plain, body, whole), pc.if_else(plain, tail, "")])
+        new = both.filter(pc.is_null(pc.index_in(both, value_set=self.parts))).unique()
+        if len(self.parts) + len(new) > KNOWN_PARTS and len(self.parts):
+            self._forget()
+            new = both.unique()
+        self._learn(new)
+        part = pc.index_in(both, value_set=self.parts).to_numpy().reshape(2, -1)[:, coded.indices.to_numpy()].T.ravel()
+        lengths = np.diff(self.bounds)[part]
         upto = np.concatenate([[0], np.cumsum(lengths)])
-        return flat, np.diff(upto[words.offsets.to_numpy()])
+        return self.ids[runs_of(self.bounds[part], lengths)], np.diff(upto[2 * words.offsets.to_numpy()])
 
 
 def pack_histogram(histogram: dict[int, int], room: int) -> list[tuple[int, tuple[int, ...]]]:

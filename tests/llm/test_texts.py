@@ -1,15 +1,18 @@
 """Exact duplicates, periodic runs and collocations against plain-Python versions."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from episodic.llm.collocations import collocations
 from episodic.llm.exact_dedup import FuseFilter, duplicate_groups, exact_duplicates, known_texts, take_snapshot, text_digests
+from episodic.llm.packing import TOKENIZER, WordEncoder
 from episodic.llm.periodic_runs import periodic_runs, runs_of_words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -137,3 +140,17 @@ def test_collocations_equal_brute_force(spark):
 def test_collocations_of_no_rows(spark):
     assert collocations(documents(spark, [])).count() == 0
     assert collocations(documents(spark, [None, "", "one two"])).count() == 0
+
+
+# ---------------------------------------------------------------- token ids
+
+def test_ids_equal_the_tokenizers_for_every_letter_before_a_mark():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    plain, encode = Tokenizer.from_file(file), WordEncoder(file)
+    letters = [c for c in map(chr, range(33, 0x3000)) if c.isprintable()]
+    texts = ["", "  ", "a\x1fb \x1f c", "<s> it's O'Neill\u00a0x", "e\u0301. \u0301", *(f"{c}. x{c}!? {c}'s" for c in letters)]
+    ids, sizes = encode(pa.array([*texts, None]))
+    want = [x.ids for x in plain.encode_batch([*texts, ""], add_special_tokens=False)]
+    assert sizes.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
