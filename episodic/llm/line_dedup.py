@@ -123,8 +123,8 @@ class Runs:
             more = np.flatnonzero(room >= k)
             more = more[hashes[a[more] + k] < hashes[chosen[more]]]
             chosen[more] = a[more] + k
-        i, upto = np.unique(np.stack([chosen, np.minimum(chosen + wide, b)]), axis=1) if len(a) else (a, b)
-        return i, upto, self.content(i, upto)
+        i, width = np.divmod(np.unique(chosen * LINES_PER_PRINT + np.minimum(b - chosen, wide)), LINES_PER_PRINT)
+        return i, i + width, self.content(i, i + width)
 
 
 def _runs(batch: pa.RecordBatch) -> Runs:
@@ -147,14 +147,7 @@ def repeated_runs(lines: DataFrame, least_words: int) -> DataFrame:
     to both sides, as far as the run that led to the fingerprint can go; longer
     passages hold further fingerprints.
     """
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            runs = _runs(batch)
-            i, _, found = runs.prints(least_words)
-            rows = pa.array(runs.docs[i])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(rows), batch.column("text_hash").take(rows), pa.array(found)], [*KEY, "print"])
-
-    prints = lines.mapInArrow(keys, "doc_id long, text_hash long, print long")
+    prints = lines.select(*KEY, F.explode("prints").alias("print"))
     shared = stored(prints.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"))
     wanted = stored(prints.join(shared, "print").groupBy(*KEY).agg(F.collect_set("print").alias("prints")))
 
@@ -180,9 +173,9 @@ def repeated_runs(lines: DataFrame, least_words: int) -> DataFrame:
                 *around(i - 1, i - first, -1), *around(j + 1, last - j - 1, 1)],
                 [*KEY, "print", "a", "b", "own_words", "left", "left_words", "right", "right_words"])
 
-    found = stored(lines.join(wanted, KEY).mapInArrow(
+    found = stored(lines.drop("prints").join(wanted, KEY).mapInArrow(
         places, "doc_id long, text_hash long, print long, a int, b int, own_words int, "
-        "left array<long>, left_words array<int>, right array<long>, right_words array<int>"))
+        "left array<int>, left_words array<int>, right array<int>, right_words array<int>"))
     place = F.struct(*KEY, "a")
     firsts = found.groupBy("print").agg(F.min(F.struct(place.alias("place"), "left", "right")).alias("first"))
     matched = found.join(firsts, "print").where(place != F.col("first.place")).selectExpr(
@@ -217,14 +210,19 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
                 batch = whole.slice(piece.start, piece.stop - piece.start)
                 found = Lines(batch.column("text"))
                 some = found.words > 0
-                first = pa.array(np.concatenate([[0], np.cumsum(some)])[found.first], pa.int32())
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id"), batch.column("text_hash"), pa.ListArray.from_arrays(first, pa.array(found.hashes[some])),
-                    pa.ListArray.from_arrays(first, pa.array(found.words[some], pa.int32()))], [*KEY, "hashes", "words"])
+                first = np.concatenate([[0], np.cumsum(some)])[found.first]
+                # half of a hash tells lines apart, as several are always compared together
+                hashes, words = found.hashes[some].astype(np.int32), found.words[some]
+                runs = Runs(hashes, words, np.repeat(np.arange(batch.num_rows), np.diff(first)))
+                i, _, prints = runs.prints(least_words)
+                lists = [(first, hashes), (first, words.astype(np.int32)), (np.searchsorted(i, first), prints)]
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *[
+                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)) for bounds, values in lists]],
+                    [*KEY, "hashes", "words", "prints"])
 
     lines = stored(
         docs.where("text is not null").select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-        .mapInArrow(split, "doc_id long, text_hash long, hashes array<long>, words array<int>"))
+        .mapInArrow(split, "doc_id long, text_hash long, hashes array<int>, words array<int>, prints array<long>"))
     cuts = repeated_runs(lines, least_words)
     drop_stored(lines)
     return _cut(docs, cuts)
