@@ -4,12 +4,14 @@ All rows here are made up for the tests.
 """
 
 import datetime as dt
+import tempfile
 
 import pytest
 
 from episodic.functions.gaps import whole_days, within_horizon
 from episodic.functions.timeparse import dicom_timestamp, parse_time_text
 from episodic.plans import codes, cxr, ecg, echo, multimodal, notes
+from episodic.sources.output import TableWriter
 from episodic.sources.tables import SCHEMAS, Tables, ddl
 
 T = dt.datetime
@@ -164,7 +166,7 @@ def test_rollups_counts_and_defaults(spark):
                       note_id=None, note_charttime=None, dicom_filepath=None)]
     t = tables(spark, **world, cxr_images=images, ecg_records=ecgs, ecg_note_links=links,
                echo_files=echo_rows)
-    cohort, mods = multimodal.multimodal_frames(t)
+    cohort, mods = multimodal.multimodal_frames(t, TableWriter(spark, tempfile.mkdtemp(prefix="frames-")))
     allm = {(r.hadm_id, r.seq_num): r for r in
             multimodal.cohort_with(cohort, mods.rollups, "cohort_with_all_modalities").collect()}
     a1 = allm[(1, 1)]
@@ -198,7 +200,7 @@ def test_empty_cohort_keeps_full_schema(spark):
     t = tables(spark, category_rules=RULES,
                diagnoses=[dict(subject_id=1, hadm_id=1, seq_num=1, icd_code="Z00",
                                icd_version=10)])
-    cohort, mods = multimodal.multimodal_frames(t)
+    cohort, mods = multimodal.multimodal_frames(t, TableWriter(spark, tempfile.mkdtemp(prefix="frames-")))
     allm = multimodal.cohort_with(cohort, mods.rollups, "cohort_with_all_modalities")
     assert allm.count() == 0
     assert "matched_echo_dicom_paths" in allm.columns and len(allm.columns) == 95

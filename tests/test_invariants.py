@@ -1,9 +1,12 @@
 """Invariants of the cohort jobs and the shape of their plans."""
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
 from episodic.plans import codes, cxr, labels, multimodal, notes
+from episodic.sources.output import TableWriter
 from episodic.sources.tables import Tables
 from tests.oracle import normalized
 
@@ -11,7 +14,7 @@ from tests.oracle import normalized
 @pytest.fixture(scope="module")
 def frames(spark, odd_dir):
     t = Tables(spark, odd_dir)
-    cohort, mods = multimodal.multimodal_frames(t)
+    cohort, mods = multimodal.multimodal_frames(t, TableWriter(spark, tempfile.mkdtemp(prefix="frames-")))
     allm = multimodal.cohort_with(cohort, mods.rollups, "cohort_with_all_modalities")
     return t, cohort, mods, allm
 
