@@ -7,7 +7,9 @@ folder, and returns a DataFrame; all but the last return the columns of
 
 from __future__ import annotations
 
+import functools
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,22 +22,41 @@ from episodic.llm.packing import TOKENIZER, pack_documents
 from episodic.llm.quality_rules import judge_documents, with_statistics
 
 
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def beside_other_columns(stage: Stage) -> Stage:
+    """``stage`` over documents with further columns, which may bear any name and pass unchanged."""
+    @functools.wraps(stage)
+    def run_apart(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        apart = {c: f"other_{i}" for i, c in enumerate(docs.columns) if c not in COLUMNS}
+        left = stage(spark, docs.toDF(*[apart.get(c, c) for c in docs.columns]), data_dir)
+        return left.toDF(*docs.columns)
+
+    return run_apart
+
+
+@beside_other_columns
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     return judge_documents(stored(with_statistics(docs))).where("rules.kept").select(*docs.columns)
 
 
+@beside_other_columns
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that an earlier one holds; those that only repeat others go."""
     left = remove_repeats(docs).where("lines_cut = 0 or text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
+@beside_other_columns
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
     return without_near_duplicates(docs)
 
 
+@beside_other_columns
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for."""
     return mixed_documents(docs)
