@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from urllib.parse import unquote
 
 import numpy as np
@@ -109,8 +109,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
 
 
-def text_pieces(texts: pa.Array, size: int = 1 << 22) -> Iterator[slice]:
-    """Neighbouring texts of about ``size`` bytes together, so that memory follows bytes, not rows."""
-    upto = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = [0, *(np.flatnonzero(np.diff(upto // size)) + 1), len(texts)]
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The sorted distinct values; several times as fast as ``np.unique``, which hashes them first."""
+    x = np.sort(numbers)
+    return x[np.append(True, x[1:] != x[:-1])[:len(x)]]
+
+
+def text_pieces(*texts: pa.Array, size: int = 1 << 22) -> Iterator[slice]:
+    """Neighbouring rows whose texts hold about ``size`` bytes together, so that memory follows bytes, not rows."""
+    upto = np.cumsum(sum(pc.fill_null(pc.binary_length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts))
+    cuts = [0, *(np.flatnonzero(np.diff(upto // size)) + 1), len(upto)]
     return (slice(int(a), int(b)) for a, b in zip(cuts, cuts[1:]) if a < b)
+
+
+def by_bytes(batches: Iterable[pa.RecordBatch], *columns: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches whose texts in ``columns`` hold about ``size`` bytes."""
+    for batch in batches:
+        for piece in text_pieces(*map(batch.column, columns), size=size):
+            yield batch.slice(piece.start, piece.stop - piece.start)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.llm.common import drop_stored, read_table, stored, text_pieces
+from episodic.llm.common import distinct, drop_stored, read_table, stored, text_pieces
 
 # One word in so many ends a line.
 WORDS_PER_END = 6
@@ -123,7 +123,7 @@ class Runs:
             more = np.flatnonzero(room >= k)
             more = more[hashes[a[more] + k] < hashes[chosen[more]]]
             chosen[more] = a[more] + k
-        i, width = np.divmod(np.unique(chosen * LINES_PER_PRINT + np.minimum(b - chosen, wide)), LINES_PER_PRINT)
+        i, width = np.divmod(distinct(chosen * LINES_PER_PRINT + np.minimum(b - chosen, wide)), LINES_PER_PRINT)
         return i, i + width, self.content(i, i + width)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,13 +12,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from episodic.llm.common import GAP, SPACES, connected_components, read_table, stored
+from episodic.llm.common import GAP, SPACES, by_bytes, connected_components, distinct, read_table, stored
 from episodic.operators.joins import materialize
 
 SHINGLE = 5
 # Bands of 5 slots out of 250: two texts at the threshold of 0.75 share no band once in a million.
 SLOTS = 250
 BAND = 5
+# So many elements stay in the cache while they are signed.
+AT_ONCE = 30_000
 KEY = ["doc_id", "text_hash"]
 _MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD], np.uint64)
 
@@ -71,12 +74,13 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)[coded.indices.to_numpy()]
     bounds, empty = words.offsets.to_numpy(), pc.equal(pc.binary_length(pc.ascii_trim_whitespace(pc.fill_null(texts, ""))), 0)
     with np.errstate(over="ignore"):
-        terms = [hashes * m for m in _MIX]
-        full = sum(t[k:len(hashes) - SHINGLE + 1 + k] for k, t in enumerate(terms)) if len(hashes) >= SHINGLE else hashes[:0]
+        full = np.zeros(max(len(hashes) - SHINGLE + 1, 0), np.uint64)
+        for k, m in enumerate(_MIX):
+            full += hashes[k:k + len(full)] * m
         sets = []
         for a, b, none in zip(bounds[:-1].tolist(), bounds[1:].tolist(), empty.to_pylist()):
-            short = np.array([sum((t[a + k] for k, t in enumerate(terms[:b - a])), np.uint64(b - a))])
-            sets.append(hashes[:0] if none else mixed(short) if b - a < SHINGLE else np.unique(mixed(full[a:b - SHINGLE + 1])))
+            short = (hashes[a:min(b, a + SHINGLE)] * _MIX[:b - a]).sum(keepdims=True) + np.uint64(b - a)
+            sets.append(hashes[:0] if none else mixed(short) if b - a < SHINGLE else distinct(mixed(full[a:b - SHINGLE + 1])))
     return sets
 
 
@@ -85,10 +89,13 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
     best = np.empty((len(sets), SLOTS))
     sizes = np.cumsum([len(s) for s in sets])
     start = 0
-    while start < len(sets):  # about 30,000 elements at a time stay in the cache
-        end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + 30_000, "right")))
+    while start < len(sets):
+        end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + AT_ONCE, "right")))
         part = sets[start:end]
-        best[start:end] = super_minhash(np.concatenate(part), np.repeat(np.arange(len(part)), [len(s) for s in part]), len(part))
+        elements, owner = np.concatenate(part), np.repeat(np.arange(len(part)), [len(s) for s in part])
+        # a set's signature holds the minima of the signatures of its parts
+        best[start:end] = functools.reduce(np.minimum, (
+            super_minhash(elements[k:k + AT_ONCE], owner[k:k + AT_ONCE], len(part)) for k in range(0, max(len(elements), 1), AT_ONCE)))
         start = end
     keys = np.tile(np.arange(SLOTS // BAND, dtype=np.uint64), (len(sets), 1))
     slots = best.view(np.uint64).reshape(len(sets), SLOTS // BAND, BAND)
@@ -101,13 +108,11 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets reach ``similarity``."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for k in range(0, whole.num_rows, 500):
-                batch = whole.slice(k, 500)
-                sets = [shingle_sets(batch.column(c)) for c in ("text_a", "text_b")]
-                both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)])
-                union = np.array([len(x) + len(y) for x, y in zip(*sets)]) - both
-                yield batch.select(["a", "b"]).filter(pa.array(both >= similarity * union))
+        for batch in by_bytes(batches, "text_a", "text_b"):
+            sets = [shingle_sets(batch.column(c)) for c in ("text_a", "text_b")]
+            both = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)])
+            union = np.array([len(x) + len(y) for x, y in zip(*sets)]) - both
+            yield batch.select(["a", "b"]).filter(pa.array(both >= similarity * union))
 
     side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
     return materialize(pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
@@ -122,13 +127,11 @@ def _across(nodes: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     over, plus one.  Texts around one common passage are thus not paired by it.
     """
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for k in range(0, whole.num_rows, 200):
-                batch = whole.slice(k, 200)
-                sets = shingle_sets(batch.column("text"))
-                rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("node").take(rows), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"])
+        for batch in by_bytes(batches, "text"):
+            sets = shingle_sets(batch.column("text"))
+            rows = pa.array(np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("node").take(rows), pa.array(np.concatenate(sets).view(np.int64))], ["node", "shingle"])
 
     rows = materialize(texts.join(nodes.select("node"), "node", "left_semi").select("node", "text").mapInArrow(
         shingles, "node long, shingle long"))
@@ -167,15 +170,13 @@ def group_near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFram
     gives no rows.
     """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for k in range(0, whole.num_rows, 1000):
-                batch = whole.slice(k, 1000)
-                sets = shingle_sets(batch.column("text"))
-                keys = band_keys(sets)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id"), batch.column("text_hash"), batch.column("node"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, keys.shape[1]), pa.int32()), pa.array(keys.reshape(-1))),
-                ], [*KEY, "node", "n_shingles", "bands"])
+        for batch in by_bytes(batches, "text"):
+            sets = shingle_sets(batch.column("text"))
+            keys = band_keys(sets)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), batch.column("text_hash"), batch.column("node"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, keys.shape[1]), pa.int32()), pa.array(keys.reshape(-1))),
+            ], [*KEY, "node", "n_shingles", "bands"])
 
     plain = F.btrim(F.regexp_replace(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), GAP, " "), F.lit(SPACES))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.xxhash64(plain).alias("node"), "text")

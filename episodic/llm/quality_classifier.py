@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.llm.common import fold, read_table
+from episodic.llm.common import by_bytes, fold, read_table
 
 # Byte classes; the root of each one's share in a line is a feature.
 CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b"#*$%&|<>", b"!?;:=_~^\"'()[]{}/\\@+", b".,-"]
@@ -136,10 +136,8 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     as one empty line; repeated rows get equal scores; an empty table gives no rows.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for k in range(0, whole.num_rows, 1000):
-                batch = whole.slice(k, 1000)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(batch.column("text")))], ["doc_id", "score"])
+        for batch in by_bytes(batches, "text"):
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(model.score(batch.column("text")))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from episodic.llm import near_dedup, secret_scan
 from episodic.llm.collocations import collocations
 from episodic.llm.exact_dedup import FuseFilter, duplicate_groups, exact_duplicates, known_texts, take_snapshot, text_digests
 from episodic.llm.packing import TOKENIZER, WordEncoder
@@ -154,3 +155,36 @@ def test_ids_equal_the_tokenizers_for_every_letter_before_a_mark():
     ids, sizes = encode(pa.array([*texts, None]))
     want = [x.ids for x in plain.encode_batch([*texts, ""], add_special_tokens=False)]
     assert sizes.tolist() == [len(x) for x in want] and ids.tolist() == [i for x in want for i in x]
+
+
+def test_signature_of_a_long_set_equals_that_of_the_whole(monkeypatch):
+    sets = [near_dedup.mixed(np.arange(n, dtype=np.uint64)) for n in (3, 0, 700, 5)]
+    whole = near_dedup.band_keys(sets)
+    monkeypatch.setattr(near_dedup, "AT_ONCE", 64)
+    assert (near_dedup.band_keys(sets) == whole).all()
+
+
+# ---------------------------------------------------------------- secrets
+
+def test_secret_models_tell_unseen_keys_from_unseen_identifiers(spark):
+    rng = random.Random(11)
+    names = ["customer", "account", "number", "total", "report", "index", "Widget", "Parser", "Handler", "get", "set", "MAX", "SIZE"]
+    name = lambda: rng.choice(["_", "", "-"]).join(rng.choice(names) for _ in range(6))
+    ratios = secret_scan.train_models(documents(spark, [" ".join(name() for _ in range(20)) for _ in range(200)]))
+    # made-up credentials
+    keys = ["".join(rng.choice(letters) for _ in range(32)) for letters in secret_scan.KEY_LETTERS for _ in range(50)]
+    rows = secret_scan.find_secrets(documents(spark, keys + [name() for _ in range(100)]), ratios).collect()
+    assert {r["doc_id"] for r in rows if r["secrets"]} == set(range(100))
+
+
+def test_secrets_of_a_text_with_thousands_of_matches(spark):
+    rng = random.Random(12)
+    keys = ["".join(rng.choice(secret_scan.ALPHABET[:62]) for _ in range(40)) for _ in range(3)]  # made-up credentials
+    hexes = " ".join(f"é {rng.getrandbits(64):016x}" for _ in range(3000))
+    text = f"{hexes} {keys[0]} \x01{keys[1]} {keys[2]}-0123456789abcdef {hexes}"
+    plain = "the quick brown fox jumps over the lazy dog"
+    ratios = secret_scan.train_models(documents(spark, [f"{plain} {plain.title()} {plain.upper()} {i}" for i in range(300)]))
+    spans = secret_scan.find_secrets(documents(spark, [text]), ratios).first()["secrets"]
+    want = [("hex", m.start(), m.end()) for m in re.finditer("[0-9a-f]{16,}", text)]
+    want += [("random", text.index(k), text.index(k) + 40) for k in keys[:2]]  # the third one touches a hex value
+    assert [tuple(s) for s in spans] == sorted(want, key=lambda s: s[1])
