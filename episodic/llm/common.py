@@ -116,14 +116,19 @@ def distinct(numbers: np.ndarray) -> np.ndarray:
 
 
 def text_pieces(*texts: pa.Array, size: int = 1 << 22) -> Iterator[slice]:
-    """Neighbouring rows whose texts hold about ``size`` bytes together, so that memory follows bytes, not rows."""
-    upto = np.cumsum(sum(pc.fill_null(pc.binary_length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts))
+    """Neighbouring rows whose texts (or lists) hold about ``size`` bytes (or elements), so that memory follows them, not rows."""
+    length = lambda t: pc.list_value_length(t) if pa.types.is_list(t.type) else pc.binary_length(t)
+    upto = np.cumsum(sum(pc.fill_null(length(t), 0).to_numpy(zero_copy_only=False).astype(np.int64) for t in texts))
     cuts = [0, *(np.flatnonzero(np.diff(upto // size)) + 1), len(upto)]
     return (slice(int(a), int(b)) for a, b in zip(cuts, cuts[1:]) if a < b)
 
 
 def by_bytes(batches: Iterable[pa.RecordBatch], *columns: str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in batches whose texts in ``columns`` hold about ``size`` bytes."""
+    """The rows of ``batches`` in batches whose texts in ``columns`` hold about ``size`` bytes.
+
+    Python workers are used again, so memory that Arrow no longer needs is given back at the end.
+    """
     for batch in batches:
         for piece in text_pieces(*map(batch.column, columns), size=size):
             yield batch.slice(piece.start, piece.stop - piece.start)
+    pa.default_memory_pool().release_unused()

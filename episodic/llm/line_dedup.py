@@ -11,12 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodic.llm.common import distinct, drop_stored, read_table, stored, text_pieces
+from episodic.llm.common import by_bytes, distinct, drop_stored, read_table, stored, text_pieces
 
 # One word in so many ends a line.
 WORDS_PER_END = 6
 # Lines that a fingerprint takes together.
 LINES_PER_PRINT = 3
+# Bytes of text, and lines, that a task works on together; every byte takes about 50 bytes of memory.
+AT_ONCE = 1 << 20
+LINES_AT_ONCE = 1 << 17
 KEY = ["doc_id", "text_hash"]
 _ODD = 0x9E3779B97F4A7C15  # an odd multiplier: it has an inverse modulo 2 ** 64
 
@@ -152,7 +155,7 @@ def repeated_runs(lines: DataFrame, least_words: int) -> DataFrame:
     wanted = stored(prints.join(shared, "print").groupBy(*KEY).agg(F.collect_set("print").alias("prints")))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_bytes(batches, "hashes", size=LINES_AT_ONCE):
             runs = _runs(batch)
             i, j, found = runs.prints(least_words)
             ok = np.isin(found, batch.column("prints").flatten().to_numpy())
@@ -205,20 +208,18 @@ def remove_repeats(docs: DataFrame, least_words: int = 25) -> DataFrame:
     and get the same result.  An existing column ``lines_cut`` is replaced.
     """
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for piece in text_pieces(whole.column("text")):
-                batch = whole.slice(piece.start, piece.stop - piece.start)
-                found = Lines(batch.column("text"))
-                some = found.words > 0
-                first = np.concatenate([[0], np.cumsum(some)])[found.first]
-                # half of a hash tells lines apart, as several are always compared together
-                hashes, words = found.hashes[some].astype(np.int32), found.words[some]
-                runs = Runs(hashes, words, np.repeat(np.arange(batch.num_rows), np.diff(first)))
-                i, _, prints = runs.prints(least_words)
-                lists = [(first, hashes), (first, words.astype(np.int32)), (np.searchsorted(i, first), prints)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *[
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)) for bounds, values in lists]],
-                    [*KEY, "hashes", "words", "prints"])
+        for batch in by_bytes(batches, "text", size=AT_ONCE):
+            found = Lines(batch.column("text"))
+            some = found.words > 0
+            first = np.concatenate([[0], np.cumsum(some)])[found.first]
+            # half of a hash tells lines apart, as several are always compared together
+            hashes, words = found.hashes[some].astype(np.int32), found.words[some]
+            runs = Runs(hashes, words, np.repeat(np.arange(batch.num_rows), np.diff(first)))
+            i, _, prints = runs.prints(least_words)
+            lists = [(first, hashes), (first, words.astype(np.int32)), (np.searchsorted(i, first), prints)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *[
+                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values)) for bounds, values in lists]],
+                [*KEY, "hashes", "words", "prints"])
 
     lines = stored(
         docs.where("text is not null").select(F.coalesce("doc_id", F.lit(-1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
@@ -244,7 +245,7 @@ def _cut(docs: DataFrame, cuts: DataFrame) -> DataFrame:
     @F.pandas_udf("left string, lines_cut int")
     def shorter(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
         plain, parts = pa.array(texts, pa.large_string()), []
-        for piece in text_pieces(plain):
+        for piece in text_pieces(plain, size=AT_ONCE):
             found = Lines(plain[piece])
             gone = np.concatenate([covered(words, np.array([(r["a"], r["b"]) for r in x]))
                                    for words, x in zip(np.split(found.words, found.first[1:-1]), runs.iloc[piece])])
