@@ -1,13 +1,21 @@
-"""Survival of patients by cardiovascular category."""
+"""Inputs for risk models, and survival of patients by cardiovascular category."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from episodic.plans.codes import build_cohort
+from episodic.functions.timeparse import parse_time_text
+from episodic.plans.codes import build_cohort, cohort_intervals
+from episodic.plans.cxr import match_images
+from episodic.plans.ecg import match_ecgs
+from episodic.plans.echo import match_echo_studies
 from episodic.plans.labels import with_mortality
-from episodic.sources.tables import Tables
+from episodic.plans.notes import assign_notes
+from episodic.sources.tables import CXR_FINDINGS, ECG_MEASUREMENTS, Tables
+
+# The value that an ECG machine writes for a measurement it could not take.
+NOT_MEASURED = 29999
 
 
 def follow_up(cohort: DataFrame, deaths: DataFrame, days_after: int = 365) -> DataFrame:
@@ -40,8 +48,48 @@ def survival_curve(patients: DataFrame) -> DataFrame:
     return at_risk.select("cvd_coarse_category", "day", "at_risk", "deaths", survival.alias("survival"))
 
 
+def early_features(tables: Tables, intervals: DataFrame, hours: int = 48) -> DataFrame:
+    """What was known of each admission ``hours`` after it began, and whether the patient died in hospital.
+
+    Admissions that ended by then, or lack a time, give no row.  X-rays, ECGs and
+    echocardiograms are known from their own time, so they are matched to the
+    first hours of the stay only.  A note is known once it is stored; it is assigned among all
+    ``intervals`` first, as a later note is.  Measurements and findings are the
+    latest ones known.
+    """
+    early = intervals.withColumn("prediction_time", F.col("admittime") + F.make_dt_interval(hours=F.lit(hours))).where("dischtime > prediction_time")
+    opening = early.select("subject_id", "hadm_id", "admittime", F.col("prediction_time").alias("dischtime"))
+
+    def latest(column: str, known: str, *order: str) -> F.Column:
+        return F.max(F.when(F.expr(known), F.struct(*order, column)))[column].alias(column)
+
+    stored_at = assign_notes(tables.notes.drop("text"), intervals).select("hadm_id", "note_id", parse_time_text("storetime").alias("stored"))
+    notes = (stored_at.join(early.select("hadm_id", "prediction_time"), "hadm_id").where("stored <= prediction_time")
+             .groupBy("hadm_id").agg(F.count_distinct("note_id").alias("note_count")))
+    images = match_images(tables.cxr_images, opening).groupBy("hadm_id").agg(
+        F.count_distinct("dicom_id").alias("cxr_image_count"),
+        *[latest(c, f"{c} is not null", "cxr_time", "dicom_id") for c in CXR_FINDINGS])
+    ecgs = match_ecgs(tables.ecg_records, opening).groupBy("hadm_id").agg(
+        F.count_distinct("study_id").alias("ecg_count"),
+        *[latest(c, f"{c} <> {NOT_MEASURED}", "ecg_time", "study_id") for c in ECG_MEASUREMENTS])
+    echoes = match_echo_studies(tables.echo_files, opening).groupBy("hadm_id").agg(F.count_distinct("study_id").alias("echo_study_count"))
+
+    rows = early.join(tables.admissions.select("hadm_id", F.col("hospital_expire_flag").alias("mortality_in_hospital")), "hadm_id")
+    for known in (notes, images, ecgs, echoes):
+        rows = rows.join(known, "hadm_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("int").alias(c) for c in ("note_count", "cxr_image_count", "ecg_count", "echo_study_count")]
+    return rows.select("subject_id", "hadm_id", "prediction_time", "mortality_in_hospital", *counts, *ECG_MEASUREMENTS,
+                       *[F.col(c).cast("int").alias(c) for c in CXR_FINDINGS])
+
+
 # ---------------------------------------------------------------- queries over a folder
 
+def early_risk_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each cohort admission 48 hours after it began, for predicting death in hospital."""
+    t = Tables(spark, data_dir)
+    return early_features(t, cohort_intervals(t))
+
+
 def survival_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival after the first discharge with each coarse cardiovascular category."""
     t = Tables(spark, data_dir)

@@ -4,10 +4,11 @@ from episodic.plans import reference_sql, risk
 from tests.oracle import assert_same
 
 
+@pytest.mark.parametrize("name", ["early_risk_features", "survival_by_category"])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_survival_matches_reference_sql(spark, request, folder):
+def test_matches_reference_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same(risk.survival_by_category(spark, data_dir), data_dir, reference_sql("survival_by_category"))
+    assert_same(getattr(risk, name)(spark, data_dir), data_dir, reference_sql(name))
 
 
 def test_survival_curve_by_hand(spark):
