@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from episodic.llm.common import read_table, stored, text_pieces
 
 _ODD = 0x9E3779B97F4A7C15  # an odd multiplier: it has an inverse modulo 2 ** 64
-# N-grams whose fingerprints a task sums up before it sends them on.
-GRAMS_AT_HAND = 1 << 22
+# Fingerprints, and phrases, that a task sums up before it sends them on; Spark adds up these sums.
+GRAMS_AT_HAND = 1 << 21
+PHRASES_AT_HAND = 1 << 18
+# Bytes of text looked at at once; the arrays made of them take some 60 times as much.
+TEXT_AT_HAND = 1 << 20
 # Bits of the table that marks frequent fingerprints: 8 MB, whatever the corpus holds.
 MARK_BITS = 26
 
@@ -90,10 +93,19 @@ def _grams(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple[Gr
         coded = batch.column("lang").dictionary_encode()
         groups, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
         seeds = np.array([zlib.crc32(n.encode()) * _ODD % (1 << 64) for n in names], np.uint64)
-        for piece in text_pieces(batch.column("text")):
+        for piece in text_pieces(batch.column("text"), size=TEXT_AT_HAND):
             yield Grams(batch.column("text")[piece], groups[piece], longest), seeds, names
 
 
+def _summed(prints: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each distinct fingerprint and how often it is there; sorts ``prints`` in place."""
+    prints.sort()
+    bounds = np.append(np.flatnonzero(np.append(True, prints[1:] != prints[:-1])[:len(prints)]), len(prints))
+    for a in range(0, len(bounds) - 1, 1 << 16):
+        at = bounds[a:a + (1 << 16) + 1]
+        yield pa.RecordBatch.from_arrays([pa.array(prints[at[:-1]].view(np.int64)), pa.array(np.diff(at))], ["print", "n"])
+
+
 def _frequent(grams: Grams, size: int, seeds: np.ndarray, marks: Sequence[np.ndarray]) -> np.ndarray:
     """Places of n-grams whose longest counted parts are all marked as frequent."""
     at, part = grams.places(size), min(size, len(marks))
@@ -102,6 +114,22 @@ def _frequent(grams: Grams, size: int, seeds: np.ndarray, marks: Sequence[np.nda
     return at
 
 
+def count_prints(batches: Iterator[pa.RecordBatch], sizes: Sequence[int], marks: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Fingerprints of the n-grams of ``sizes`` words and how often they occur, in parts that have still to be added up."""
+    held, n = np.empty(GRAMS_AT_HAND, np.uint64), 0
+    for grams, seeds, _ in _grams(batches, max(sizes)):
+        for size in sizes:
+            prints = grams.prints(_frequent(grams, size, seeds, marks), size, seeds)
+            while len(prints):
+                taken, prints = np.split(prints, [len(held) - n])
+                held[n:n + len(taken)] = taken
+                n += len(taken)
+                if n == len(held):
+                    yield from _summed(held)
+                    n = 0
+    yield from _summed(held[:n])
+
+
 def mark_frequent(docs: DataFrame, sizes: Sequence[int], marks: Sequence[np.ndarray], least: int) -> np.ndarray:
     """A table of fixed size that marks the fingerprints of n-grams of ``sizes`` words found ``least`` times.
 
@@ -109,26 +137,9 @@ def mark_frequent(docs: DataFrame, sizes: Sequence[int], marks: Sequence[np.ndar
     so on) are counted, each task's own sums first.  A wrong mark, which becomes
     likelier as the corpus grows, only has a rare phrase counted too.
     """
-    longest = max(sizes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
-
-        def summed() -> pa.RecordBatch:
-            prints, times = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(prints.view(np.int64)), pa.array(times)], ["print", "n"])
-
-        for grams, seeds, _ in _grams(batches, longest):
-            for size in sizes:
-                held.append(grams.prints(_frequent(grams, size, seeds, marks), size, seeds))
-                n += len(held[-1])
-            if n > GRAMS_AT_HAND:
-                yield summed()
-                held, n = [], 0
-        if held:
-            yield summed()
-
-    frequent = docs.mapInArrow(count, "print long, n long").groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    known = docs.sparkSession.sparkContext.broadcast(list(marks))
+    counts = docs.mapInArrow(lambda batches: count_prints(batches, sizes, known.value), "print long, n long")
+    frequent = counts.groupBy("print").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     bit = F.shiftrightunsigned("print", 64 - MARK_BITS) + 1
     table = np.zeros(1 << (MARK_BITS - 3), np.uint8)
     # at most 2 ** MARK_BITS / 32768 rows of 4 KB
@@ -138,6 +149,42 @@ def mark_frequent(docs: DataFrame, sizes: Sequence[int], marks: Sequence[np.ndar
     return table
 
 
+def _same(a: pa.Array, b: pa.Array) -> np.ndarray:
+    return pc.equal(a, b).to_numpy(zero_copy_only=False)
+
+
+def read_phrases(batches: Iterator[pa.RecordBatch], longest: int, marks: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """``lang``, ``phrase``, ``size`` and ``f`` of the phrases marked as frequent, in parts that have still to be added up."""
+    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("f", pa.int64())])
+    held, rows = [], 0
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        total = pa.concat_tables(held).group_by(["lang", "phrase", "size"]).aggregate([("f", "sum")])
+        yield from total.rename_columns(schema.names).to_batches(max_chunksize=1 << 16)
+
+    for grams, seeds, names in _grams(batches, longest):
+        every = np.bincount(grams.group, minlength=len(names))
+        held.append(pa.table([pa.array(names, pa.string()), pa.nulls(len(names), pa.string()), np.zeros(len(names), np.int32), every], schema=schema))
+        for size in range(1, longest + 1):
+            at = _frequent(grams, size, seeds, marks)
+            _, first, which, times = np.unique(grams.prints(at, size, seeds), return_index=True, return_inverse=True, return_counts=True)
+            texts = _one_space(grams.phrases(at, size))
+            other = ~_same(texts, texts.take(pa.array(first[which])))
+            if other.any():
+                times = times - np.bincount(which[other], minlength=len(times))
+            chosen = np.concatenate([first, np.flatnonzero(other)])
+            held.append(pa.table([
+                pa.array(names, pa.string()).take(pa.array(grams.group[at[chosen]])), texts.take(pa.array(chosen)).cast(pa.string()),
+                np.full(len(chosen), size, np.int32), np.concatenate([times, np.ones(int(other.sum()), np.int64)])], schema=schema))
+            rows += len(chosen)
+            if rows > PHRASES_AT_HAND:
+                yield from summed()
+                held, rows = [], 0
+    if held:
+        yield from summed()
+    pa.default_memory_pool().release_unused()
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     """``lang``, ``phrase``, ``size`` and ``f`` of the frequent phrases, counted by their text.
 
@@ -153,44 +200,9 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int) -> DataFrame:
     for sizes in ([1], [2], [*range(3, longest + 1)]):
         if sizes:
             marks += [mark_frequent(docs, sizes, marks, least)] * len(sizes)
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("size", pa.int32()), ("f", pa.int64())])
-
-    def same(a: pa.Array, b: pa.Array) -> np.ndarray:
-        return pc.equal(a, b).to_numpy(zero_copy_only=False)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows, kept = [], 0, 0
-
-        def summed() -> pa.Table:
-            total = pa.concat_tables(held).group_by(["lang", "phrase", "size"]).aggregate([("f", "sum")])
-            return total.rename_columns(schema.names).combine_chunks()
-
-        for grams, seeds, names in _grams(batches, longest):
-            every = np.bincount(grams.group, minlength=len(names))
-            held.append(pa.table([pa.array(names, pa.string()), pa.nulls(len(names), pa.string()), np.zeros(len(names), np.int32), every], schema=schema))
-            for size in range(1, longest + 1):
-                at = _frequent(grams, size, seeds, marks)
-                _, first, which, times = np.unique(grams.prints(at, size, seeds), return_index=True, return_inverse=True, return_counts=True)
-                texts = _one_space(grams.phrases(at, size))
-                other = ~same(texts, texts.take(pa.array(first[which])))
-                if other.any():
-                    times = times - np.bincount(which[other], minlength=len(times))
-                chosen = np.concatenate([first, np.flatnonzero(other)])
-                held.append(pa.table([
-                    pa.array(names, pa.string()).take(pa.array(grams.group[at[chosen]])), texts.take(pa.array(chosen)).cast(pa.string()),
-                    np.full(len(chosen), size, np.int32), np.concatenate([times, np.ones(int(other.sum()), np.int64)])], schema=schema))
-                rows += len(chosen)
-            if rows > max(2 * kept, GRAMS_AT_HAND // 4):
-                held = [summed()]
-                rows = kept = held[0].num_rows
-                if kept > GRAMS_AT_HAND:
-                    yield from held[0].to_batches(max_chunksize=100_000)
-                    held, rows, kept = [], 0, 0
-        if held:
-            yield from summed().to_batches(max_chunksize=100_000)
-
-    return docs.mapInArrow(read, "lang string, phrase string, size int, f long").groupBy("lang", "phrase", "size").agg(
-        F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
+    known = docs.sparkSession.sparkContext.broadcast(marks)
+    counts = docs.mapInArrow(lambda batches: read_phrases(batches, longest, known.value), "lang string, phrase string, size int, f long")
+    return counts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0))
 
 
 def _one_space(texts: pa.Array) -> pa.Array:

@@ -4,12 +4,15 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
+from episodic.llm import collocations as phrases
 from episodic.llm import near_dedup, secret_scan
 from episodic.llm.collocations import collocations
 from episodic.llm.exact_dedup import FuseFilter, duplicate_groups, exact_duplicates, known_texts, take_snapshot, text_digests
@@ -143,6 +146,26 @@ def test_collocations_of_no_rows(spark):
     assert collocations(documents(spark, [None, "", "one two"])).count() == 0
 
 
+def test_phrases_take_memory_by_the_part_at_hand_not_by_the_text(monkeypatch):
+    monkeypatch.setattr(phrases, "PHRASES_AT_HAND", 1 << 16)
+    rng = np.random.default_rng(4)
+    texts = [" ".join(f"w{i}" for i in rng.integers(0, 50_000, 30_000)) for _ in range(40)]
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    every = np.full(1 << (phrases.MARK_BITS - 3), 255, np.uint8)
+    for parts, times in ((phrases.count_prints(iter([batch]), [1, 2], []), "n"), (phrases.read_phrases(iter([batch]), 2, [every, every]), "f")):
+        held, most, n = pa.total_allocated_bytes(), 0, 0
+        tracemalloc.start()
+        for part in parts:
+            most = max(most, pa.total_allocated_bytes() - held)
+            named = part.filter(pc.is_valid(part["phrase"])) if times == "f" else part
+            n += pc.sum(named[times]).as_py() or 0
+            assert part.num_rows <= 1 << 16
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert n == len(texts) * (30_000 + 29_999)
+        assert peak < 150e6 and most < 60e6
+
+
 # ---------------------------------------------------------------- token ids
 
 def test_ids_equal_the_tokenizers_for_every_letter_before_a_mark():
