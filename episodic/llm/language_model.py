@@ -8,55 +8,76 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from episodic.llm.common import by_bytes, fold, read_table, stored
-from episodic.operators.joins import materialize
+from episodic.llm.common import by_bytes, drop_stored, fold, read_table, stored
 
-# Bytes of context at most; contexts reach back to the start of the word.
+# Bytes of context at most; contexts run across spaces into the words before.
 ORDER = 6
-# Words with at least 1 / COMMON of all tokens are at hand in every task; there are at most so many.
-COMMON = 1 << 20
-
-
-def token_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Distinct words (A-Z in lower case), each token's place among them, and the bounds of the texts.
-
-    Every text ends with one empty word, its end mark.
+# Bytes of text looked at at once, and grams and words that a task sums up before it sends them on.
+TEXT_AT_HAND = 1 << 20
+KEYS_AT_HAND = 1 << 22
+# Frequent grams and words whose values are at hand in every task; the others are joined.
+VALUES_AT_HAND = 1 << 21
+# A lookup sorts so many keys at once, each with its place in the low bits.
+PLACE_BITS = 21
+
+
+def text_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of each text as hashes, the bounds of the texts among them, its bytes with their contexts, and their bounds.
+
+    A to Z count as lower case and white space as one space.  Every text ends
+    with one empty word, its end mark.  A gram holds ORDER bytes of context and
+    the byte itself, the byte lowest; before the text stand spaces.  Hashes are
+    negative and grams are not, so one column can hold both.
     """
     ended = pc.binary_join_element_wise(pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, ""))), " ", "")
-    ended = pc.if_else(pc.equal(ended, " "), "", ended)
-    words = pc.ascii_split_whitespace(ended)
+    words = pc.ascii_split_whitespace(pc.if_else(pc.equal(ended, " "), "", ended))
     coded = words.flatten().dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
-
-
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """64-bit hashes, the same in every process."""
-    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).view(np.int64)
+    hashes = -1 - (pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False) >> np.uint64(2)).astype(np.int64)
 
-
-def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of each word, and the space after it: the word's number, and the byte with its context.
-
-    A gram holds ORDER bytes of context and the byte itself, the byte lowest;
-    before the word stand spaces.
-    """
-    spaced = pc.binary_join_element_wise(" " * ORDER, words, " ", "").cast(pa.large_binary())
-    offsets = np.frombuffer(spaced.buffers()[1], np.int64)[spaced.offset:spaced.offset + len(words) + 1]
+    spaced = pc.binary_join_element_wise(" " * ORDER, pc.binary_join(words, " "), " ", "").cast(pa.large_binary())
+    offsets = np.frombuffer(spaced.buffers()[1], np.int64)[spaced.offset:spaced.offset + len(texts) + 1]
     raw = np.frombuffer(spaced.buffers()[2], np.uint8)[offsets[0]:offsets[-1]].astype(np.int64)
     grams = raw.copy()
     for k in range(1, ORDER + 1):
         grams[k:] += raw[:-k] << (8 * k)
-    sizes = np.diff(offsets)
-    word = np.repeat(np.arange(len(words)), sizes)
-    real = np.arange(len(raw)) - np.repeat(offsets[:-1] - offsets[0], sizes) >= ORDER
-    return word[real], grams[real]
+    real = np.ones(len(raw), bool)
+    real[(offsets[:-1, None] - offsets[0] + np.arange(ORDER)).ravel()] = False
+    return (hashes[coded.indices.to_numpy()], words.offsets.to_numpy() - words.offsets[0].as_py(),
+            grams[real], offsets - offsets[0] - ORDER * np.arange(len(offsets)))
+
+
+def count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and grams of all texts, and how often training texts hold them, in parts that have still to be added up."""
+    held, n = np.empty(KEYS_AT_HAND, np.int64), 0
+
+    def summed(keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        keys.sort()
+        bounds = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)]), len(keys))
+        for a in range(0, len(bounds) - 1, 1 << 16):
+            at = bounds[a:a + (1 << 16) + 1]
+            key = keys[at[:-1]]
+            yield pa.RecordBatch.from_arrays([pa.array(key >> 1), pa.array(np.diff(at) * (key & 1))], ["key", "n"])
+
+    for batch in by_bytes(batches, "text", size=TEXT_AT_HAND):
+        words, word_bounds, grams, gram_bounds = text_keys(batch.column("text"))
+        training = batch.column("training").to_numpy(zero_copy_only=False)
+        for keys, bounds in ((words, word_bounds), (grams, gram_bounds)):
+            keys = keys * 2 + np.repeat(training, np.diff(bounds))
+            while len(keys):
+                taken, keys = np.split(keys, [len(held) - n])
+                held[n:n + len(taken)] = taken
+                n += len(taken)
+                if n == len(held):
+                    yield from summed(held)
+                    n = 0
+    yield from summed(held[:n])
 
 
 def trie_costs(grams: DataFrame) -> DataFrame:
-    """log10 probability of each gram's last byte after its context: ``gram``, ``cost``.
+    """log10 probability of each gram's last byte after its context: ``gram``, ``n``, ``cost``.
 
     ``grams`` has ``gram`` and ``n``, how often training text holds it (0 for
     grams that only have to be scored).  Level k of the trie has the last k
@@ -67,55 +88,77 @@ def trie_costs(grams: DataFrame) -> DataFrame:
     occurrences, shorter ones how many longer contexts hold the byte, as only
     those would escape to them.  Below level 0 all bytes left are equally likely.
     """
-    low = lambda bits: F.col("gram").bitwiseAND(F.lit((1 << bits) - 1))
+    low = lambda c, bits: F.col(c).bitwiseAND(F.lit((1 << bits) - 1))
     context = lambda node: F.shiftright(node, 8)
-    rows = grams.select("gram", F.lit(0.0).alias("cost"), F.lit(False).alias("done"), F.lit(0).alias("out"), F.lit(0).alias("out_n"))
-    deeper = None
-    for k in range(ORDER, -1, -1):
-        node = lambda c: F.col(c).bitwiseAND(F.lit((1 << (8 * k + 8)) - 1)).alias("node")
-        nodes = materialize(grams.where("n > 0").groupBy(node("gram")).agg(F.sum("n").alias("c")) if deeper is None
-                            else deeper.groupBy(node("node")).agg(F.count("*").alias("c")))
-        sums = materialize(nodes.groupBy(context(F.col("node")).alias("context")).agg(F.sum("c").alias("total"), F.count("*").alias("kinds")))
-        if deeper is not None:  # what the longer context excludes here
-            out = materialize(deeper.select(context(F.col("node")).alias("longer"), node("node"))
-                              .join(nodes, "node").groupBy("longer").agg(F.sum("c").alias("out_n"), F.count("*").alias("out")))
-            rows = rows.drop("out", "out_n").withColumn("longer", context(low(8 * k + 16))).join(out, "longer", "left").drop("longer").fillna(0, ["out", "out_n"])
-        rows = (rows.withColumn("node", low(8 * k + 8)).withColumn("context", context(F.col("node")))
-                .join(nodes, "node", "left").join(sums, "context", "left"))
-        new = F.col("kinds") - F.col("out")
+    log_share = lambda counts, left: F.log10(counts / (2 * left))
+    keep = lambda cost, done: ["gram", "n", cost.alias("cost"), done.alias("done")]
+    # one context has at most 256 rows
+    here = Window.partitionBy(context("gram"))
+    total, kinds = F.sum("n").over(here), F.sum((F.col("n") > 0).cast("long")).over(here)
+    rows = stored(grams.select("gram", "n", total.alias("total"), kinds.alias("kinds")).select(*keep(
+        F.when(F.col("total") == 0, 0.0).otherwise(log_share(F.when(F.col("n") > 0, 2 * F.col("n") - 1).otherwise(F.col("kinds")), F.col("total"))),
+        F.col("n") > 0)))
+    found, deeper = [rows.where("done")], rows.where("done").select(F.col("gram").alias("node"))
+    for k in range(ORDER - 1, -1, -1):
+        nodes = stored(deeper.groupBy(low("node", 8 * k + 8).alias("node")).agg(F.count("*").alias("c")))
+        sums = nodes.groupBy(context("node").alias("context")).agg(F.sum("c").alias("total"), F.count("*").alias("kinds"))
+        out = (deeper.select(context("node").alias("longer"), low("node", 8 * k + 8).alias("node"))  # what the longer context excludes here
+               .join(nodes, "node").groupBy("longer").agg(F.sum("c").alias("out_n"), F.count("*").alias("out")))
         left = F.col("total") - F.col("out_n")
-        step = F.when(F.col("done") | F.col("kinds").isNull() | (left <= 0), 0.0).otherwise(
-            F.log10(F.coalesce(2 * F.col("c") - 1, new) / (2 * left)))
-        rows = materialize(rows.select("gram", (F.col("cost") + step).alias("cost"), (F.col("done") | F.col("c").isNotNull()).alias("done"),
-                                       "out", "out_n"))
+        step = F.when(F.col("kinds").isNull() | (left <= 0), 0.0).otherwise(
+            log_share(F.coalesce(2 * F.col("c") - 1, F.col("kinds") - F.col("out")), left))
+        rows = stored(rows.where("not done").withColumn("node", low("gram", 8 * k + 8)).withColumn("context", context("node"))
+                      .withColumn("longer", context(low("gram", 8 * k + 16)))
+                      .join(nodes, "node", "left").join(sums, "context", "left").join(out, "longer", "left").fillna(0, ["out", "out_n"])
+                      .select(*keep(F.col("cost") + step, F.col("c").isNotNull())))
+        found.append(rows.where("done"))
         deeper = nodes
     bytes_seen = deeper.count()  # at most 256
-    return rows.select("gram", F.when(F.col("done"), F.col("cost")).otherwise(
-        F.col("cost") - F.log10(F.lit(float(max(1, 256 - bytes_seen))))).alias("cost"))
+    costs = rows.where("not done").withColumn("cost", F.col("cost") - F.log10(F.lit(float(max(1, 256 - bytes_seen)))))
+    for part in found:
+        costs = costs.unionByName(part)
+    return costs.drop("done")
 
 
-def word_table(docs: DataFrame, training: Column) -> DataFrame:
-    """Every word of ``docs``: ``hash``, ``n`` (times in rows where ``training`` holds) and ``cost`` by the trie.
+def spread(keys: np.ndarray) -> np.ndarray:
+    """Another number for each key, one to one, that differs in the high bits."""
+    x = keys.view(np.uint64)
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
 
-    The trie learns from the training words as often as they occur.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text", size=1 << 24):
-            words, codes, bounds = token_codes(batch.column("text"))
-            used = np.repeat(batch.column("training").to_numpy(zero_copy_only=False), np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([words, pa.array(np.bincount(codes[used], minlength=len(words)))], ["word", "n"])
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, gram = word_grams(batch.column("word"))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(word_hashes(batch.column("word"))[word]), pa.array(gram), batch.column("n").take(pa.array(word))], ["hash", "gram", "n"])
+def look_up(keys: np.ndarray, known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key is at hand, and its value or 0; ``known`` holds the sorted :func:`spread` of the keys of ``values``.
 
-    words = stored(docs.select("text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(count, "word string, n long")
-                   .groupBy("word").agg(F.sum("n").alias("n")))
-    parts = words.mapInArrow(grams, "hash long, gram long, n long")
-    costs = trie_costs(materialize(parts.groupBy("gram").agg(F.sum("n").alias("n"))))
-    return stored(parts.join(materialize(costs), "gram").groupBy("hash").agg(F.first("n").alias("n"), F.sum("cost").alias("cost")))
+    Keys are sorted by their high bits, so that the search goes through
+    ``known`` once.  Of keys at hand that share these bits only the first is found.
+    """
+    found, value = np.zeros(len(keys), bool), np.zeros(len(keys))
+    places = np.uint64((1 << PLACE_BITS) - 1)
+    for a in range(0, len(keys) if len(known) else 0, 1 << PLACE_BITS):
+        whole = spread(keys[a:a + (1 << PLACE_BITS)])
+        high = whole & ~places | np.arange(len(whole), dtype=np.uint64)
+        high.sort()
+        at = (high & places).astype(np.int64)
+        high &= ~places
+        first = np.append(True, high[1:] != high[:-1])
+        place = np.minimum(np.searchsorted(known, high[first]), len(known) - 1)[np.cumsum(first) - 1]
+        same = known[place] == whole[at]
+        found[a + at], value[a + at] = same, np.where(same, values[place], 0.0)
+    return found, value
+
+
+def frequent_values(values: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent keys of ``values``, at most VALUES_AT_HAND, for :func:`look_up`."""
+    least, n = 64, 0
+    for size, rows in sorted(values.where("n > 0").groupBy(F.floor(F.log2("n")).alias("size")).count().collect(), reverse=True):
+        n += rows
+        if n > VALUES_AT_HAND:
+            break
+        least = size
+    chosen = values.where(F.col("n") >= 2.0 ** least).select("key", "value").toArrow()
+    known = spread(chosen.column("key").to_numpy())
+    order = np.argsort(known)
+    return known[order], chosen.column("value").to_numpy()[order]
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -124,47 +167,47 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     Returns ``doc_id``, ``training``, ``n_tokens`` (words and one end), ``n_known``,
     ``train_tokens``, ``base_score`` (log10 probability by add-one word counts)
     and ``score`` (log10 probability by the trie, byte by byte, ends of words
-    and text included).
+    and text included).  Contexts run across words, so the order of words counts.
 
-    A text's scores are sums over its words, so each distinct word is scored
-    once.  Words with at least 1 / ``COMMON`` of the tokens go to every task,
-    a set that cannot exceed ``COMMON`` words; the other words of each text are
-    joined with the word table.
+    Each distinct word and each distinct byte with its context is valued once.
+    The values of the most frequent ones go to every task, a set of fixed size;
+    those of the others are joined.
 
     Null texts count as empty and have an end only; repeated rows are scored,
     and learned from, one by one; an empty table gives no rows.
     """
-    table = word_table(docs, training)
-    total = table.agg(F.sum("n").alias("tokens"), F.sum((F.col("n") > 0).cast("long")).alias("kinds")).first()
+    texts = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
+    counts = stored(texts.select("text", "training").mapInArrow(count_keys, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
+    words, grams = counts.where("key < 0"), counts.where("key >= 0")
+    total = words.agg(F.sum("n").alias("tokens"), F.sum((F.col("n") > 0).cast("long")).alias("kinds")).first()
     tokens, kinds = total["tokens"] or 0, total["kinds"] or 0
-    value = F.log10((F.col("n") + 1) / F.lit(float(tokens + kinds + 1)))
-    valued = table.select("hash", "n", value.alias("base"), "cost")
-    common = valued.where((F.col("n") > 0) & (F.col("n") * COMMON >= tokens)).orderBy("hash").toArrow()
-    at_hand = docs.sparkSession.sparkContext.broadcast([common.column(c).to_numpy() for c in ("hash", "base", "cost")])
+    costs = trie_costs(grams.withColumnRenamed("key", "gram"))
+    values = stored(words.withColumn("value", F.log10((F.col("n") + 1) / F.lit(float(tokens + kinds + 1)))).unionByName(
+        costs.select(F.col("gram").alias("key"), "n", F.col("cost").alias("value"))))
+    drop_stored(counts, costs)
+    at_hand = docs.sparkSession.sparkContext.broadcast(frequent_values(values))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, base, cost = at_hand.value
-        for batch in by_bytes(batches, "text", size=1 << 24):
-            words, codes, bounds = token_codes(batch.column("text"))
-            hashes = word_hashes(words)
-            at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            found = known[at] == hashes if len(known) else np.zeros(len(hashes), bool)
-            sums = [np.add.reduceat(x[codes], bounds[:-1]) for x in (
-                found.astype(np.int64), *(np.where(found, v[at], 0.0) if len(known) else np.zeros(len(hashes)) for v in (base, cost)))]
-            rare = ~found[codes]
-            ends = np.concatenate([[0], np.cumsum(rare)])[bounds]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("training"), pa.array(np.diff(bounds).astype(np.int64)), *map(pa.array, sums),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[codes[rare]]))],
-                ["doc_id", "training", "n_tokens", "known", "base", "cost", "rare"])
-
-    rows = stored(docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training")).mapInArrow(
-        score, "doc_id long, training boolean, n_tokens long, known long, base double, cost double, rare array<long>")
-        .withColumn("row", F.monotonically_increasing_id()))
-    rest = (rows.select("row", F.explode("rare").alias("hash")).join(valued, "hash").groupBy("row").agg(
-        F.sum((F.col("n") > 0).cast("long")).alias("more_known"), F.sum("base").alias("more_base"), F.sum("cost").alias("more_cost")))
+        for batch in by_bytes(batches, "text", size=TEXT_AT_HAND):
+            columns = [batch.column("doc_id"), batch.column("training")]
+            keys = text_keys(batch.column("text"))
+            columns.append(pa.array(np.diff(keys[1]).astype(np.int64)))
+            for key, bounds in (keys[:2], keys[2:]):
+                found, value = look_up(key, *at_hand.value)
+                ends = np.concatenate([[0], np.cumsum(~found)])[bounds]
+                columns += [pa.array(np.diff(bounds) - np.diff(ends)), pa.array(np.add.reduceat(value, bounds[:-1])),
+                            pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(key[~found]))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "training", "n_tokens", "known", "base", "words", "common", "cost", "grams"])
+
+    rows = stored(texts.mapInArrow(score, "doc_id long, training boolean, n_tokens long, known long, base double, words array<long>, "
+                                          "common long, cost double, grams array<long>")
+                  .withColumn("row", F.monotonically_increasing_id()))
+    word = F.col("key") < 0
+    rest = rows.select("row", F.explode(F.concat("words", "grams")).alias("key")).join(values, "key").groupBy("row").agg(
+        F.sum((word & (F.col("n") > 0)).cast("long")).alias("more_known"),
+        F.sum(F.when(word, F.col("value"))).alias("more_base"), F.sum(F.when(~word, F.col("value"))).alias("more_cost"))
     plus = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return rows.drop("rare").join(rest, "row", "left").select(
+    return rows.drop("words", "common", "grams").join(rest, "row", "left").select(
         "doc_id", "training", "n_tokens", plus("known", "more_known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
         plus("base", "more_base").alias("base_score"), plus("cost", "more_cost").alias("score"))
 
